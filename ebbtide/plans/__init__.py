@@ -6,7 +6,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-JOB_MODULES = ("customers",)
+JOB_MODULES = ("customers", "analytics", "quality", "reports")
 
 
 def find_job(name: str) -> Callable:
