@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.ebbtide.store.dir"
 
@@ -74,3 +75,14 @@ def store_dir(spark: SparkSession) -> str:
     path = f"{root}/ebbtide-store-{uuid.uuid4().hex[:12]}"
     spark.conf.set(STORE_CONF, path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a reused intermediate result.
+
+    Uses a reliable ``checkpoint()`` into the shared checkpoint folder when the
+    session names one; otherwise keeps the rows persisted in memory and on disk.
+    """
+    if configured_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
