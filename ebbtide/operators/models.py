@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import math
 
+from pyspark import keyword_only
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,3 +126,26 @@ def split_gain_importance(nodes: DataFrame, feature_names: list[str]) -> DataFra
 
 def logistic(x: float) -> float:
     return 1.0 / (1.0 + math.exp(-x))
+
+
+class _PlattParams(Params):
+    a = Param(Params._dummy(), "a", "slope on the clipped log-odds", TypeConverters.toFloat)
+    b = Param(Params._dummy(), "b", "intercept", TypeConverters.toFloat)
+    inputCol = Param(Params._dummy(), "inputCol", "probability vector column", TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "calibrated probability column", TypeConverters.toString)
+
+
+class PlattModel(Model, _PlattParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage applying a fitted Platt curve to a classifier's positive-class probability."""
+
+    @keyword_only
+    def __init__(self, *, a: float = 1.0, b: float = 0.0, inputCol: str = "probability",
+                 outputCol: str = "calibrated_probability"):
+        super().__init__()
+        self._setDefault(a=1.0, b=0.0, inputCol="probability", outputCol="calibrated_probability")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        p = vector_to_array(F.col(self.getOrDefault("inputCol")))[1]
+        return df.withColumn(self.getOrDefault("outputCol"),
+                             platt_probability(p, self.getOrDefault("a"), self.getOrDefault("b")))
