@@ -116,6 +116,11 @@ def _amount() -> Column:
     return F.coalesce(F.col("amount"), F.lit(0.0))
 
 
+def money_sum(value: Column) -> Column:
+    """Sum of money as an exact decimal, returned as double: the same total in any row order."""
+    return F.sum(value.cast("decimal(38,10)")).cast("double")
+
+
 def order_rows(purchases: DataFrame) -> DataFrame:
     """Purchases with a customer and an order date, exact repeated rows once."""
     return (purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
@@ -153,7 +158,7 @@ def order_aggregates(purchases: DataFrame, cutoffs: Cutoffs,
         F.count(F.lit(1)).alias("total_order_count"),
         F.count_if(~done).alias("non_qualifying_count"),
         F.count_if(in_lookback).alias("frequency"),
-        F.sum(F.when(in_lookback, _amount()).otherwise(F.lit(0.0))).alias("monetary"),
+        money_sum(F.when(in_lookback, _amount()).otherwise(F.lit(0.0))).alias("monetary"),
         F.max(F.when(done, od)).alias("_last_order"),
         F.count_if(done & (od > days_ago(30))).alias("_recent_orders"),
         F.count_if(done & (od > days_ago(180)) & (od <= days_ago(30))).alias("_baseline_orders"),
@@ -161,7 +166,7 @@ def order_aggregates(purchases: DataFrame, cutoffs: Cutoffs,
     for w in windows:
         inside = done & (od > days_ago(w))
         aggs.append(F.count_if(inside).alias(f"order_count_{w}d"))
-        aggs.append(F.sum(F.when(inside, _amount()).otherwise(F.lit(0.0))).alias(f"revenue_{w}d"))
+        aggs.append(money_sum(F.when(inside, _amount()).otherwise(F.lit(0.0))).alias(f"revenue_{w}d"))
     agg = rows.groupBy("customer_id", CUTOFF).agg(*aggs)
     return agg.withColumn("recency_days", days_between(F.col("_last_order"), F.col(CUTOFF)))
 
@@ -320,4 +325,4 @@ def support_features(customers: DataFrame, support_tickets: DataFrame, cutoff: C
 def historical_clv(purchases: DataFrame, cutoff: Cutoffs = None) -> DataFrame:
     """Completed revenue per buyer up to the cutoff, unknown customers included."""
     return (qualifying_orders(purchases, cutoff).groupBy("customer_id")
-            .agg(F.sum(_amount()).alias("historical_clv")))
+            .agg(money_sum(_amount()).alias("historical_clv")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.time import parse_cutoff
 from ebbtide.operators.features import (
     CUTOFF, FEATURE_COLUMNS, Cutoffs, _amount, as_cutoff_list, at_cutoffs, customer_ids,
-    feature_matrix, is_completed)
+    feature_matrix, is_completed, money_sum)
 
 CHURN_HORIZON = 90
 CLV_HORIZON = 180
@@ -36,7 +36,7 @@ def label_aggregates(customers: DataFrame, purchases: DataFrame, cutoffs: Cutoff
     future = od > F.col(CUTOFF)
     aggs = [F.bool_or(~future).alias("_eligible"), F.bool_or(future).alias("_bought")]
     if with_amount:
-        aggs.append(F.sum(F.when(future, _amount()).otherwise(F.lit(0.0))).alias("future_clv"))
+        aggs.append(money_sum(F.when(future, _amount()).otherwise(F.lit(0.0))).alias("future_clv"))
     agg = rows.groupBy("customer_id", CUTOFF).agg(*aggs).where(F.col("_eligible"))
     return agg.join(customer_ids(customers), "customer_id", "left_semi")
 

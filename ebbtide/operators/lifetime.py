@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.session import ship_package
+
 from ebbtide.operators.features import as_cutoff_list, qualifying_orders
 
 PENALTY = 0.01
@@ -76,6 +78,7 @@ def _evaluate(data: DataFrame, loglik: Callable[[np.ndarray, dict], np.ndarray],
 
     Each task sums the log-likelihood of its rows for every candidate; Spark adds the partial sums.
     """
+    ship_package(data.sparkSession)
     params = np.exp(points)
     k = len(params)
     cols = list(columns)

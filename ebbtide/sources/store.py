@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ebbtide.sources.schemas import (
     ALL_TABLES, CUSTOMER_EXPLANATIONS, CUSTOMER_SEGMENTS, CUSTOMERS, PREDICTIONS, RAW_TABLES, TableSpec)
@@ -34,17 +35,26 @@ class BaseStore:
     def quarantine_path(self) -> str:
         return self.path("stream_quarantine")
 
+    def _stored_schema(self, name: str) -> T.StructType:
+        spec = ALL_TABLES[name]
+        if spec.time_column:
+            return T.StructType([*spec.schema.fields, T.StructField(MONTH, T.StringType())])
+        return spec.schema
+
+    def _raw(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
+
     def exists(self, name: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self._raw(name)
             return True
         except AnalysisException:
             return False
 
     def read(self, name: str) -> DataFrame:
+        """A stored table with its declared columns (an empty table reads as no rows)."""
         spec = ALL_TABLES[name]
-        df = self.spark.read.parquet(self.path(name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
+        return self._raw(name).select(*[F.col(f.name) for f in spec.schema.fields])
 
     def as_tables(self) -> Tables:
         frames = {spec.name: self.read(spec.name) for spec in RAW_TABLES if self.exists(spec.name)}
@@ -69,7 +79,7 @@ class BaseStore:
             out.write.mode("append").parquet(self.path(spec.name))
 
     def count(self, name: str) -> int:
-        return self.spark.read.parquet(self.path(name)).count() if self.exists(name) else 0
+        return self._raw(name).count() if self.exists(name) else 0
 
 
 def load_raw_tables(source: Tables, store: BaseStore) -> DataFrame:
@@ -88,7 +98,7 @@ def load_raw_tables(source: Tables, store: BaseStore) -> DataFrame:
 
 def seed_if_empty(source: Tables, store: BaseStore) -> DataFrame:
     """Load only when no customers are stored, so rows added later survive a rerun."""
-    empty = not store.exists(CUSTOMERS.name) or store.spark.read.parquet(store.path(CUSTOMERS.name)).isEmpty()
+    empty = not store.exists(CUSTOMERS.name) or store.read(CUSTOMERS.name).isEmpty()
     if empty:
         load_raw_tables(source, store)
     return store.spark.createDataFrame([(empty, store.count(CUSTOMERS.name))],

@@ -119,10 +119,12 @@ def new_events(events: DataFrame, topic: TopicSpec, stored: DataFrame) -> DataFr
 class Ingestor:
     """Runs the per-topic streaming queries against a base-table store."""
 
-    def __init__(self, spark: SparkSession, store: BaseStore, source_glob: str):
+    def __init__(self, spark: SparkSession, store: BaseStore, source_glob: str,
+                 checkpoint_root: str | None = None):
         self.spark = spark
         self.store = store
         self.source_glob = source_glob
+        self.checkpoint_root = (checkpoint_root or f"{store.root}/_checkpoints").rstrip("/")
 
     def _batch_writer(self, topic: TopicSpec):
         def write(batch: DataFrame, epoch_id: int) -> None:
@@ -146,7 +148,7 @@ class Ingestor:
             stream = (self.spark.readStream.schema(STREAM_MESSAGES.schema).parquet(self.source_glob)
                       .where(F.col("topic") == name))
             query = (stream.writeStream.foreachBatch(self._batch_writer(topic))
-                     .option("checkpointLocation", f"{self.store.root}/_checkpoints/{name}")
+                     .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
                      .trigger(availableNow=True).start())
             query.awaitTermination()
 
