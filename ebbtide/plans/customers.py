@@ -148,8 +148,8 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_data_day(spark: SparkSession, data_dir: str, now: str = "2026-07-01") -> DataFrame:
     """Midnight of the newest event day, the default scoring date."""
     t = tables(spark, data_dir)
-    out = lab.latest_data_day(t.purchases, t.interactions, t.support_tickets, now)
-    return out
+    as_of = lab.resolve_as_of(spark, t.purchases, t.interactions, t.support_tickets, None, now)
+    return spark.range(1).select(F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("as_of"))
 
 
 def scoring_date(spark: SparkSession, data_dir: str, requested: str | None = None) -> DataFrame:

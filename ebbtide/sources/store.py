@@ -118,7 +118,6 @@ def consistent_sample(source: Tables, out_dir: str, customers: int = 200) -> Dat
         if spec.name != "products":
             df = df.join(keep, "customer_id", "left_semi").select(*[f.name for f in spec.schema.fields])
         path = f"{out_dir.rstrip('/')}/{spec.name}"
-        df.write.mode("overwrite").option("header", True).csv(path)
-        written = spark.read.option("header", True).csv(path).count()
-        rows.append((spec.name, written))
+        rows.append((spec.name, df.count()))
+        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
