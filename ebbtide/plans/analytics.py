@@ -172,3 +172,41 @@ def rfm_segment_profile(spark: SparkSession, data_dir: str, cutoff=None) -> Data
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.avg("recency_days").alias("mean_recency_days"), F.avg("frequency").alias("mean_frequency"),
         F.avg("monetary").alias("mean_monetary")))
+
+
+ENGAGEMENT_TYPES = ("login", "page_view", "add_to_cart", "email_open", "email_click")
+ENGAGEMENT_CHANNELS = ("web", "mobile_app", "email")
+
+
+def interaction_engagement(spark: SparkSession, data_dir: str, cutoff=None, window_days: int = 90) -> DataFrame:
+    """Per customer: interactions in the last 30 and ``window_days`` days, by event type and channel,
+    and days since the last interaction (null without any). Copies of an interaction count once."""
+    t = _t(spark, data_dir)
+    rows = feat.at_cutoffs(t.interactions.where(F.col("customer_id").isNotNull()).distinct(), "event_time", cutoff)
+    et = F.col("event_time")
+    recent = et > feat.days_ago(window_days)
+    aggs = [F.count_if(et > feat.days_ago(30)).alias("interactions_30d"),
+            F.count_if(recent).alias(f"interactions_{window_days}d"),
+            F.max("event_time").alias("_last")]
+    aggs += [F.count_if(recent & (F.col("event_type") == v)).alias(f"{v}_{window_days}d") for v in ENGAGEMENT_TYPES]
+    aggs += [F.count_if(recent & (F.col("channel") == v)).alias(f"{v}_{window_days}d") for v in ENGAGEMENT_CHANNELS]
+    per = rows.groupBy("customer_id", CUTOFF).agg(*aggs)
+    counts = ["interactions_30d", f"interactions_{window_days}d",
+              *[f"{v}_{window_days}d" for v in (*ENGAGEMENT_TYPES, *ENGAGEMENT_CHANNELS)]]
+    out = feat.customer_cutoffs(t.customers, cutoff).join(per, ["customer_id", CUTOFF], "left")
+    return out.select("customer_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+                      feat.days_between(F.col("_last"), F.col(CUTOFF)).alias("days_since_last_interaction"))
+
+
+QUARTER_ENDS = ("2024-03-31", "2024-06-30", "2024-09-30", "2024-12-31", "2025-03-31", "2025-06-30",
+                "2025-09-30", "2025-12-31", "2026-03-31")
+
+
+def churn_rate_trend(spark: SparkSession, data_dir: str, cutoffs=QUARTER_ENDS, horizon_days: int = 90,
+                     lookback_days: int = 180) -> DataFrame:
+    """Eligible customers, churned customers and churn rate at each quarter end, in one pass."""
+    t = _t(spark, data_dir)
+    labels = lab.churn_labels_at(t.customers, t.purchases, list(cutoffs), horizon_days, lookback_days)
+    return (labels.groupBy(F.to_date(CUTOFF).alias("cutoff"))
+            .agg(F.count(F.lit(1)).cast("long").alias("eligible"), F.sum("churned").cast("long").alias("churned"))
+            .withColumn("churn_rate", F.col("churned") / F.col("eligible")))
