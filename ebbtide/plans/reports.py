@@ -142,7 +142,8 @@ def customer_timeline(spark: SparkSession, data_dir: str, customer_ids: Sequence
     totals = (events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_events"))
               .join(feat.customer_ids(t.customers), "customer_id", "left_semi"))
     newest = rp.top_per_group(events, "customer_id",
-                              [F.col("event_time").desc(), F.col("_o"), F.col("_id"), F.col("description")],
+                              [F.col("event_time").desc(), F.col("_o"), F.col("_id"), F.col("description"),
+                               F.col("amount").asc_nulls_first()],
                               limit, "position")
     return (newest.join(totals, "customer_id")
             .select("customer_id", F.col("position").cast("int"), "event_time", "source", "description",

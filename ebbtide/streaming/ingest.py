@@ -116,16 +116,38 @@ def new_events(events: DataFrame, topic: TopicSpec, stored: DataFrame) -> DataFr
     return events.join(ids, topic.key, "left_anti").select(*[f.name for f in topic.table.schema.fields])
 
 
+def file_messages(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Messages landed as Parquet files with the broker's columns (offline or replay source)."""
+    return spark.readStream.schema(STREAM_MESSAGES.schema).parquet(path_glob)
+
+
+def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str],
+                   starting_offsets: str = "earliest") -> DataFrame:
+    """Messages read from Kafka, shaped like ``file_messages`` (needs the Spark Kafka connector)."""
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets).load())
+    return raw.select("topic", "partition", "offset", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
+                      F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 class Ingestor:
-    """Runs the per-topic streaming queries against a base-table store."""
+    """Runs the per-topic streaming queries against a base-table store.
+
+    ``messages`` is a path glob of landed Parquet files or a function returning a
+    streaming DataFrame with the broker's columns (for example ``kafka_messages``).
+    """
 
-    def __init__(self, spark: SparkSession, store: BaseStore, source_glob: str,
-                 checkpoint_root: str | None = None):
+    def __init__(self, spark: SparkSession, store: BaseStore, messages, checkpoint_root: str | None = None):
         self.spark = spark
         self.store = store
-        self.source_glob = source_glob
+        self.messages = messages
         self.checkpoint_root = (checkpoint_root or f"{store.root}/_checkpoints").rstrip("/")
 
+    def _stream(self) -> DataFrame:
+        if isinstance(self.messages, str):
+            return file_messages(self.spark, self.messages)
+        return self.messages()
+
     def _batch_writer(self, topic: TopicSpec):
         def write(batch: DataFrame, epoch_id: int) -> None:
             accepted, refused = classify(batch, topic, self.store.read("customers"))
@@ -145,8 +167,7 @@ class Ingestor:
         """Process everything available on every topic, then stop (resumable)."""
         for name, table in topics.items():
             topic = TopicSpec(name, table)
-            stream = (self.spark.readStream.schema(STREAM_MESSAGES.schema).parquet(self.source_glob)
-                      .where(F.col("topic") == name))
+            stream = self._stream().where(F.col("topic") == name)
             query = (stream.writeStream.foreachBatch(self._batch_writer(topic))
                      .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
                      .trigger(availableNow=True).start())
