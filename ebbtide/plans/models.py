@@ -222,7 +222,7 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def _nodes(spark: SparkSession, data_dir: str, name: str, model) -> DataFrame:
+def tree_node_table(spark: SparkSession, data_dir: str, name: str, model) -> DataFrame:
     def build():
         path = f"{store_dir(spark)}/models/{name}-nodes-{abs(hash(data_dir)) % 10**8}"
         return mo.tree_nodes(spark, model, path).cache()
@@ -233,7 +233,7 @@ def tree_importances(spark: SparkSession, data_dir: str, top: int = 15) -> DataF
     """Top features by share of total split gain in the boosted churn model."""
     model = boosted_churn_model(spark, data_dir)
     names = churn_encoder(spark, data_dir).feature_names()
-    imp = mo.split_gain_importance(_nodes(spark, data_dir, "churn_boosted", model), names)
+    imp = mo.split_gain_importance(tree_node_table(spark, data_dir, "churn_boosted", model), names)
     top_rows = imp.where(F.col("importance") > 0).orderBy(F.col("importance").desc(), F.col("feature")).limit(top)
     # At most `top` rows reach the unpartitioned window.
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature")))
