@@ -43,12 +43,12 @@ def summary_stats(values: DataFrame, value: str, group_by: Sequence[str] = (),
 
 
 def _attach(stats: DataFrame, wide: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Join per-group quantiles to per-group statistics (one row each when ungrouped)."""
+    """Join per-group quantiles to per-group statistics; ungrouped, the three quantiles are scalars."""
     if group_by:
         return stats.join(wide, list(group_by), "left")
-    key = "_one"
-    return (stats.withColumn(key, F.lit(1))
-            .join(wide.withColumn(key, F.lit(1)), key, "left").drop(key))
+    row = wide.first()
+    values = row.asDict() if row is not None else {}
+    return stats.select("*", *[F.lit(values.get(c)).cast("double").alias(c) for c in ("q25", "median", "q75")])
 
 
 def revenue_distribution(buyer_values: DataFrame) -> DataFrame:

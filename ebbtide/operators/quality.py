@@ -106,30 +106,32 @@ def orphans(frames: Mapping[str, DataFrame], relations=FOREIGN_KEYS) -> DataFram
     outs = []
     for child, fk, parent, pk in relations:
         per_key = frames[child].groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
-        parents = frames[parent].select(F.col(pk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
-        missing = per_key.where(F.col("_fk").isNotNull()).join(parents, "_fk", "left_anti")
-        totals = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-                             F.coalesce(F.sum(F.when(F.col("_fk").isNull(), F.col("_n"))), F.lit(0))
-                             .alias("null_rows"))
-        orph = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows"),
-                           F.count(F.lit(1)).alias("orphan_keys"))
-        outs.append(totals.withColumn("_one", F.lit(1)).join(orph.withColumn("_one", F.lit(1)), "_one")
-                    .select(F.lit(f"{child}.{fk}").alias("relation"), F.col("rows").cast("long"),
-                            F.col("null_rows").cast("long"), F.col("orphan_rows").cast("long"),
-                            F.col("orphan_keys").cast("long")))
+        parents = (frames[parent].select(F.col(pk).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+                   .withColumn("_known", F.lit(True)))
+        tagged = per_key.join(parents, "_fk", "left")
+        orphan = F.col("_fk").isNotNull() & F.col("_known").isNull()
+        outs.append(tagged.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("_fk").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_if(orphan).cast("long").alias("orphan_keys"))
+            .select(F.lit(f"{child}.{fk}").alias("relation"), "rows", "null_rows", "orphan_rows", "orphan_keys"))
     return _union_all(outs)
 
 
 def value_ranges(purchases: DataFrame, products: DataFrame, statuses: Sequence[str]) -> DataFrame:
-    p = purchases.agg(
-        F.count_if(F.col("amount") < 0).alias("bad_amount"),
-        F.count_if(F.col("quantity") <= 0).alias("bad_quantity"),
-        F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).alias("bad_discount"),
-        F.count_if(F.col("status").isNotNull() & ~F.col("status").isin(*statuses)).alias("bad_status"))
-    pr = products.agg(F.count_if(F.col("price") <= 0).alias("bad_price"))
-    return (p.withColumn("_one", F.lit(1)).join(pr.withColumn("_one", F.lit(1)), "_one")
-            .select(*[F.col(c).cast("long") for c in
-                      ("bad_amount", "bad_quantity", "bad_discount", "bad_price", "bad_status")]))
+    """One pass over both tables (a union feeding one aggregate)."""
+    none = F.lit(None)
+    rows = purchases.select(F.col("amount"), F.col("quantity"), F.col("discount"), F.col("status"),
+                            none.cast("double").alias("price")).unionByName(
+        products.select(none.cast("double").alias("amount"), none.cast("int").alias("quantity"),
+                        none.cast("double").alias("discount"), none.cast("string").alias("status"), F.col("price")))
+    return rows.agg(
+        F.count_if(F.col("amount") < 0).cast("long").alias("bad_amount"),
+        F.count_if(F.col("quantity") <= 0).cast("long").alias("bad_quantity"),
+        F.count_if((F.col("discount") < 0) | (F.col("discount") > 1)).cast("long").alias("bad_discount"),
+        F.count_if(F.col("price") <= 0).cast("long").alias("bad_price"),
+        F.count_if(F.col("status").isNotNull() & ~F.col("status").isin(*statuses)).cast("long").alias("bad_status"))
 
 
 def date_bounds(frames: Mapping[str, DataFrame], start: dt.date, end: dt.date) -> DataFrame:

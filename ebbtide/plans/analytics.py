@@ -20,12 +20,12 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 def active_population(spark: SparkSession, data_dir: str, cutoff=None, lookback_days: int = 180) -> DataFrame:
     """Customers in total and those with a completed order in the lookback."""
     t = _t(spark, data_dir)
-    total = feat.customer_ids(t.customers).agg(F.count(F.lit(1)).alias("total_customers"))
-    elig = lab.eligible_customers(t.customers, t.purchases, cutoff, lookback_days).agg(
-        F.count(F.lit(1)).alias("eligible_customers"))
-    return (total.withColumn("_o", F.lit(1)).join(elig.withColumn("_o", F.lit(1)), "_o")
-            .select(F.col("total_customers").cast("long"), F.col("eligible_customers").cast("long"),
-                    (F.col("eligible_customers") / F.col("total_customers")).alias("eligible_share")))
+    elig = (lab.eligible_customers(t.customers, t.purchases, cutoff, lookback_days)
+            .select("customer_id", F.lit(True).alias("_eligible")))
+    agg = feat.customer_ids(t.customers).join(elig, "customer_id", "left").agg(
+        F.count(F.lit(1)).alias("total_customers"), F.count_if(F.col("_eligible")).alias("eligible_customers"))
+    return agg.select(F.col("total_customers").cast("long"), F.col("eligible_customers").cast("long"),
+                      (F.col("eligible_customers") / F.col("total_customers")).alias("eligible_share"))
 
 
 def revenue_distribution(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:

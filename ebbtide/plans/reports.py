@@ -438,23 +438,28 @@ def ingest_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest event id number per topic across stored and pending events, and the newest stored time."""
     t = _t(spark, data_dir)
     msgs = t.stream_messages
-    out = None
+
+    def number(c):
+        rest = F.substring(c, 2, 1 << 30)
+        return F.when(rest.rlike("^[0-9]+$"), rest.cast("decimal(38,0)"))
+
+    parts = []
     for topic, table, key, time_col in (("orders", "purchases", "order_id", "order_date"),
                                         ("interactions", "interactions", "interaction_id", "event_time"),
                                         ("support-tickets", "support_tickets", "ticket_id", "created_at")):
-        def number(c):
-            rest = F.substring(c, 2, 1 << 30)
-            return F.when(rest.rlike("^[0-9]+$"), rest.cast("decimal(38,0)"))
-        stored = t.read(table).agg(F.max(number(F.col(key))).alias("stored_max"),
-                                   F.max(time_col).alias("newest_event"))
+        parts.append(t.read(table).select(F.lit(topic).alias("topic"), number(F.col(key)).alias("_stored"),
+                                          F.lit(None).cast("decimal(38,0)").alias("_pending"),
+                                          F.col(time_col).alias("_time")))
         text_id = F.when(F.col("value").rlike(f'"{key}"\\s*:\\s*"'), F.get_json_object("value", f"$.{key}"))
-        pending = msgs.where(F.col("topic") == topic).agg(F.max(number(text_id)).alias("pending_max"))
-        row = (stored.withColumn("_o", F.lit(1)).join(pending.withColumn("_o", F.lit(1)), "_o")
-               .select(F.lit(topic).alias("topic"),
-                       F.coalesce("stored_max", F.lit(0)).cast("long").alias("stored_max"),
-                       F.coalesce("pending_max", F.lit(0)).cast("long").alias("pending_max"), "newest_event"))
-        row = row.withColumn("next_base", F.greatest("stored_max", "pending_max")).select(
-            "topic", "stored_max", "pending_max", "next_base", "newest_event")
-        out = row if out is None else out.unionByName(row)
-    return out
-
+        parts.append(msgs.where(F.col("topic") == topic).select(
+            F.lit(topic).alias("topic"), F.lit(None).cast("decimal(38,0)").alias("_stored"),
+            number(text_id).alias("_pending"), F.lit(None).cast("timestamp_ntz").alias("_time")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    agg = rows.groupBy("topic").agg(F.max("_stored").alias("_s"), F.max("_pending").alias("_p"),
+                                    F.max("_time").alias("newest_event"))
+    stored = F.coalesce("_s", F.lit(0)).cast("long")
+    pending = F.coalesce("_p", F.lit(0)).cast("long")
+    return agg.select("topic", stored.alias("stored_max"), pending.alias("pending_max"),
+                      F.greatest(stored, pending).alias("next_base"), "newest_event")
