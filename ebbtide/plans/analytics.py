@@ -210,3 +210,19 @@ def churn_rate_trend(spark: SparkSession, data_dir: str, cutoffs=QUARTER_ENDS, h
     return (labels.groupBy(F.to_date(CUTOFF).alias("cutoff"))
             .agg(F.count(F.lit(1)).cast("long").alias("eligible"), F.sum("churned").cast("long").alias("churned"))
             .withColumn("churn_rate", F.col("churned") / F.col("eligible")))
+
+
+def engagement_churn_lift(spark: SparkSession, data_dir: str, cutoff=None, bands: int = 5) -> DataFrame:
+    """Churn rate per band of 90-day interaction count among active customers: equal-count bands of the
+    ranked count (ties by customer_id), 1 = least engaged."""
+    t = _t(spark, data_dir)
+    labels = lab.churn_labels(t.customers, t.purchases, cutoff)
+    engaged = interaction_engagement(spark, data_dir, cutoff).select("customer_id", "interactions_90d")
+    pop = labels.join(engaged, "customer_id", "left").fillna({"interactions_90d": 0})
+    ranked = an.ordered_positions(pop, ["interactions_90d", "customer_id"])
+    n = pop.count()
+    banded = ranked.withColumn("band", an.rank_bucket(F.col("position"), F.lit(n), bands))
+    return (banded.groupBy("band").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.avg("interactions_90d").alias("mean_interactions_90d"),
+        F.avg(F.col("churned").cast("double")).alias("churn_rate")))
