@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -224,7 +225,7 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_node_table(spark: SparkSession, data_dir: str, name: str, model) -> DataFrame:
     def build():
-        path = f"{store_dir(spark)}/models/{name}-nodes-{abs(hash(data_dir)) % 10**8}"
+        path = f"{store_dir(spark)}/models/{name}-nodes-{uuid.uuid4().hex[:12]}"
         return mo.tree_nodes(spark, model, path).cache()
     return remember(spark, data_dir, f"{name}_nodes", build)
 
@@ -280,7 +281,7 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
                       .alias("churn_probability"), "churned")
     m = _metrics_row(rows)
     store = store_dir(spark)
-    version = f"churn-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}"
+    version = f"churn-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
     model.write().save(f"{store}/models/{version}")
     metrics = {"n": m["n"], "base_rate": m["base_rate"], "roc_auc": m["roc_auc"], "pr_auc": m["pr_auc"],
                "brier": m["brier"], "precision_at_10pct": m["precision_at_10pct"],
@@ -304,7 +305,7 @@ def clv_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = me.regression_metrics(rows, "customer_id", "future_clv", "predicted_clv").first()
     cap = me.high_value_capture(rows, "customer_id", "future_clv", "predicted_clv").first()
     store = store_dir(spark)
-    version = f"clv-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}"
+    version = f"clv-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
     model.write().save(f"{store}/models/{version}")
     metrics = {"mae": reg["mae"], "rmse": reg["rmse"], "median_ae": reg["median_ae"], "spearman": reg["spearman"],
                "capture_at_10pct": cap["capture"], "mean_actual": reg["mean_actual"],
