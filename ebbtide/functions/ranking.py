@@ -27,12 +27,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
@@ -51,10 +45,12 @@ def ordered_positions(df: DataFrame, order_by: Sequence[Column | str],
     than about 1/num_partitions of the rows.
     """
     sort_cols = [F.col(g) for g in group_by] + [_col(c) for c in order_by]
-    n = _partitions(df, num_partitions)
     pid = F.spark_partition_id()
+    # Without an explicit count, adaptive execution may merge small neighbouring ranges.
+    ranged = (df.repartitionByRange(num_partitions, *sort_cols) if num_partitions
+              else df.repartitionByRange(*sort_cols))
     tagged = (
-        df.repartitionByRange(n, *sort_cols)
+        ranged
         .sortWithinPartitions(*sort_cols)
         .select("*", pid.alias("_pid"),
                 (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_idx"))
