@@ -21,15 +21,23 @@ def _pack(values: np.ndarray) -> pa.Array:
     return pa.array([values.tobytes()], pa.binary())
 
 
-def _dealt(prints: np.ndarray, docs: np.ndarray, marks: np.ndarray, parts: int, own: int) -> Iterator[pa.RecordBatch]:
+def _part(prints: np.ndarray, parts: int) -> np.ndarray:
+    """Hash range of each fingerprint, from its upper half."""
+    return ((prints >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _dealt(prints: np.ndarray, docs: np.ndarray, marks: np.ndarray, parts: int, own: int, kind: type) -> Iterator[pa.RecordBatch]:
     """One row per hash range: its fingerprints, each once per document, and a mark for what it stands for.
 
+    Fingerprints of ``kind`` uint32 keep the lower half, which with the hash range is enough to find anchors: a false
+    one costs a look at the full windows around it.
+
     ``marks`` is 1 where the window is a reference block, 2 where it occurs twice in one document, or both.
     """
-    part = ((prints >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part, prints = _part(prints, parts), prints.astype(kind)
     order = np.lexsort((prints, docs, part))
     part, docs, prints, marks = part[order], docs[order], prints[order], marks[order]
-    first = np.flatnonzero((np.diff(prints, prepend=np.uint64(0)) != 0) | (np.diff(docs, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+    first = np.flatnonzero((np.diff(prints, prepend=kind(0)) != 0) | (np.diff(docs, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
     if not len(first):
         return
     marks = np.bitwise_or.reduceat(marks, first) | np.where(np.diff(first, append=len(prints)) > 1, 2, 0).astype(np.uint8)
@@ -43,7 +51,7 @@ def _dealt(prints: np.ndarray, docs: np.ndarray, marks: np.ndarray, parts: int,
             "counts": _pack(np.diff(new, append=b - a).astype(np.uint32)), "prints": _pack(prints[a:b]), "marks": _pack(marks[a:b])})
 
 
-def _repeated(blocks_only: bool):
+def _repeated(blocks_only: bool, kind: type):
     """Of one hash range, the fingerprints that occur at least twice, given back to each document that has them.
 
     With ``blocks_only`` one of the occurrences must be a reference block.
@@ -52,9 +60,9 @@ def _repeated(blocks_only: bool):
     def run(table: pa.Table) -> pa.Table:
         column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
         docs = np.repeat(column("docs", np.int64), column("counts", np.uint32))
-        prints, marks = column("prints", np.uint64), column("marks", np.uint8)
+        prints, marks = column("prints", kind), column("marks", np.uint8)
         order = np.argsort(prints, kind="stable")
-        first = np.flatnonzero(np.diff(prints[order], prepend=prints[order[0]] ^ np.uint64(1)))
+        first = np.flatnonzero(np.diff(prints[order], prepend=prints[order[0]] ^ kind(1)))
         either = np.bitwise_or.reduceat(marks[order], first)
         count = np.diff(first, append=len(prints))
         found = ((count > 1) | (either & 2 > 0)) & ((either & 1 > 0) | (not blocks_only))
@@ -71,15 +79,19 @@ def _repeated(blocks_only: bool):
     return run
 
 
-def _hit_windows(words: Words, length: int, hits: list[list[bytes] | None]) -> np.ndarray:
+def _hit_windows(words: Words, length: int, hits: list[list[dict] | None], parts: int, kind: type) -> np.ndarray:
     """Starts of the windows whose fingerprints are among the hits of their document."""
     starts, prints = words.windows(length)
     bounds = np.searchsorted(starts, words.first)
+    full = lambda part, low: (np.uint64(part) << np.uint64(32)) | low.astype(np.uint64) if kind is np.uint32 else low
     out = []
     for i, own in enumerate(hits):
         if own:
             a, b = bounds[i], bounds[i + 1]
-            out.append(starts[a:b][np.isin(prints[a:b], np.frombuffer(b"".join(own), np.uint64))])
+            named = prints[a:b]
+            if kind is np.uint32:
+                named = (_part(named, parts).astype(np.uint64) << np.uint64(32)) | (named & np.uint64(0xFFFFFFFF))
+            out.append(starts[a:b][np.isin(named, np.concatenate([full(h["part"], np.frombuffer(h["prints"], kind)) for h in own]))])
     return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
@@ -118,25 +130,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
                 starts, prints = words.windows(block)
                 owner = np.searchsorted(words.first, starts, "right") - 1
                 marks = ((starts - words.first[owner]) % block == 0).astype(np.uint8)
-                yield from _dealt(prints, ids[row + owner], marks, parts, int(ids[row]))
+                yield from _dealt(prints, ids[row + owner], marks, parts, int(ids[row]), np.uint32)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hits = batch.column(0).to_numpy(), batch.column(2).to_pylist()
             for row, end, words in text_words(batch.column(1), chunk_bytes=8 << 20):
-                anchors = _hit_windows(words, block, hits[row:end])
+                anchors = _hit_windows(words, block, hits[row:end], parts, np.uint32)
                 near = _covered(np.maximum(anchors - window + block, 0), window - block + 1, len(words.hashes) + window)
                 starts, prints = words.windows(window)
                 wanted = near[starts]
                 starts, prints = starts[wanted], prints[wanted]
                 owner = np.searchsorted(words.first, starts, "right") - 1
-                yield from _dealt(prints, ids[row + owner], np.zeros(len(prints), np.uint8), parts, int(ids[row]))
+                yield from _dealt(prints, ids[row + owner], np.zeros(len(prints), np.uint8), parts, int(ids[row]), np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits = batch.column(2).to_pylist()
             for row, end, words in text_words(batch.column(1)):
-                gone = _covered(_hit_windows(words, window, hits[row:end]), window, len(words.hashes))
+                gone = _covered(_hit_windows(words, window, hits[row:end], parts, np.uint64), window, len(words.hashes))
                 removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
                 kept = []
                 for a, b in zip(words.first[:-1], words.first[1:]):
@@ -150,13 +162,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
                     "doc_id": batch.column(0).slice(row, end - row), "n_words": pa.array(np.diff(words.first), pa.int64()),
                     "n_removed": pa.array(np.diff(removed), pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    def with_hits(probes: DataFrame, blocks_only: bool) -> DataFrame:
-        hits = (probes.groupBy("part").applyInArrow(_repeated(blocks_only), _HITS)
-                .groupBy("doc_id").agg(F.collect_list("prints").alias("hits")))
+    def with_hits(probes: DataFrame, blocks_only: bool, kind: type) -> DataFrame:
+        hits = (probes.groupBy("part").applyInArrow(_repeated(blocks_only, kind), _HITS)
+                .groupBy("doc_id").agg(F.collect_list(F.struct("part", "prints")).alias("hits")))
         return texts.join(hits, "doc_id", "left")
 
-    anchored = with_hits(texts.mapInArrow(probe, _PROBES), True).where("hits is not null")
-    return with_hits(anchored.mapInArrow(extend, _PROBES), False).mapInArrow(
+    anchored = with_hits(texts.mapInArrow(probe, _PROBES), True, np.uint32).where("hits is not null")
+    return with_hits(anchored.mapInArrow(extend, _PROBES), False, np.uint64).mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
