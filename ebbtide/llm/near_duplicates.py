@@ -15,7 +15,10 @@ from ebbtide.llm.sketches import shingle_sets, sketch_keys
 from ebbtide.llm.storage import prepare_workers, stored
 from ebbtide.llm.words import mix
 
+#: Sets in a block; pairs of blocks are compared at once.
 BLOCK_SETS = 256
+#: Greatest size of the table that goes to every task to find the texts of candidates.
+FILTER_SLOTS = 1 << 20
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -129,7 +132,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     sketched = stored(texts.mapInArrow(
         _sketches(shingle, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"))
 
-    keyed = sketched.select("set_id", F.explode("keys").alias("key")).repartition("key")
+    # With the conditions that the join would add, both uses below are the same plan and share one shuffle.
+    keyed = sketched.select("set_id", F.explode("keys").alias("key")).where("key is not null and set_id is not null").repartition("key")
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     candidates = connected_components(
         keyed.join(shared, "key").where("set_id > first").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
@@ -142,7 +146,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    shingles = (texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Few texts are wanted, so most are turned away before the shuffle, by a table of FILTER_SLOTS rows at most.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)).cast("int")
+    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    likely = texts.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+    shingles = (likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .mapInArrow(_shingle_arrays(shingle), "doc_id long, shingles binary")
                 .withColumnRenamed("doc_id", "node"))
     links = (dealt.join(shingles, "node").groupBy("component", "low", "high")
