@@ -21,6 +21,8 @@ GROUPS = 256
 #: Lengths below this share of a sequence are small: they fill the gaps.
 SMALL_SHARE = 1 / 8
 _TEXTS_AT_ONCE = 256
+#: A control character that is a token of its own; words that hold it are encoded alone.
+_MARK = "\x01"
 
 
 class WordTokens:
@@ -32,6 +34,10 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.kept = kept
         self.table: dict[str, bytes] = {}
+        (self.mark_id,) = self._ids(_MARK)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
@@ -41,9 +47,18 @@ class WordTokens:
         if len(self.table) + len(new) > self.kept:
             self.table.clear()
             new = wanted
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.table[word] = np.array(found.ids, "<u4").tobytes()
+        # One text with a mark between the words costs far less than a call for each word.
+        marked = [word for word in new if _MARK in word]
+        plain = list(new.difference(marked))
+        if plain:
+            ids = np.array(self._ids(f" {_MARK} ".join(plain)), "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+            packed, at = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.table[word] = packed[at:end]
+                at = end + 4
+        for word in marked:
+            self.table[word] = np.array(self._ids(word), "<u4").tobytes()
         find = self.table.__getitem__
         return [b"".join(map(find, own)) for own in words]
 
