@@ -7,6 +7,7 @@ Labels look only at (t, t + horizon]; features only at or before t.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -138,6 +139,8 @@ def resolve_as_of(spark, purchases: DataFrame, interactions: DataFrame, support_
                   requested: str | None = None, now: str | dt.datetime = "2026-07-01") -> dt.datetime:
     """The requested date at midnight, else the latest data day; malformed dates raise."""
     if requested is not None:
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", str(requested)):
+            raise ValueError(f"not a date of the form YYYY-MM-DD: {requested!r}")
         return dt.datetime.strptime(str(requested), "%Y-%m-%d")
     row = latest_data_day(purchases, interactions, support_tickets, now).first()
     if row is None or row["as_of"] is None:

@@ -206,15 +206,19 @@ def fit_gamma_gamma(summary: DataFrame, start: Sequence[float] = (1.0, 1.0, 1.0)
     return params, unit, n
 
 
-def hyp2f1(a: Column, b: Column, c: Column, z: Column, terms: int = 2000) -> Column:
-    """Gauss hypergeometric series for |z| < 1, summed with a higher-order aggregate."""
+def hyp2f1(a: Column, b: Column, c: Column, z: Column) -> Column:
+    """Gauss hypergeometric series for 0 <= z < 1, summed until a term is below 1e-20 of the leading ones.
+
+    Terms shrink by z in the long run, so their number follows from z.
+    """
+    terms = F.coalesce(F.ceil(F.lit(60.0) / -F.log(z)), F.lit(0)) + 50
     init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
 
     def step(acc, j):
         jd = j.cast("double")
         t = acc["t"] * (a + jd) * (b + jd) / ((c + jd) * (jd + 1.0)) * z
         return F.struct(t.alias("t"), (acc["s"] + t).alias("s"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(terms - 1)), init, step, lambda acc: acc["s"])
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), terms), init, step, lambda acc: acc["s"])
 
 
 def expected_purchases(summary: DataFrame, params: Sequence[float], unit: float, horizon_days: float) -> DataFrame:

@@ -137,10 +137,8 @@ def customer_timeline(spark: SparkSession, data_dir: str, customer_ids: Sequence
         F.col("customer_id").isNotNull() & F.col("event_time").isNotNull())
     if customer_ids is not None:
         events = events.where(F.col("customer_id").isin(list(customer_ids)))
-    # Count and limit per customer first (both combine map-side), then keep known customers:
-    # the joins see at most `limit` rows per customer.
-    totals = (events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_events"))
-              .join(feat.customer_ids(t.customers), "customer_id", "left_semi"))
+    # Count and limit per customer first (both combine map-side): the join sees at most `limit` rows of each.
+    totals = events.groupBy("customer_id").agg(F.count(F.lit(1)).alias("total_events"))
     newest = rp.top_per_group(events, "customer_id",
                               [F.col("event_time").desc(), F.col("_o"), F.col("_id"), F.col("description"),
                                F.col("amount").asc_nulls_first()],

@@ -56,15 +56,14 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = 4, cutoff=DEFAU
 
 
 def select_k(spark: SparkSession, data_dir: str, k_values=range(2, 9), cutoff=DEFAULT_DATE) -> DataFrame:
-    """Inertia, silhouette and smallest cluster for each k (exact silhouette up to 50,000 customers,
-    the sampled estimate beyond)."""
+    """Inertia, exact silhouette and smallest cluster for each k."""
     pts = matrix(spark, data_dir, cutoff)
     rows = []
     for k in k_values:
         model, cost = kmeans_model(spark, data_dir, k, cutoff)
         labelled = model.transform(pts)
         smallest = labelled.groupBy("cluster").count().agg(F.min("count")).first()[0]
-        sil = sg.silhouette(labelled, "customer_id", "cluster", "features").first()["silhouette"]
+        sil = sg.exact_silhouette(labelled, "customer_id", "cluster", "features").first()["silhouette"]
         rows.append((int(k), float(cost), sil, int(smallest)))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double, smallest_cluster bigint")
 

@@ -1,4 +1,4 @@
--- Each known customer's newest 100 events of all kinds with readable descriptions.
+-- Each customer's newest 100 events of all kinds with readable descriptions.
 WITH e AS (
   SELECT customer_id, order_date AS event_time, 'order' AS source, 0 AS o, order_id AS id,
          'order ' || coalesce(order_id, 'None') || ' (' || coalesce(status, 'None') || ')' AS description, amount
@@ -10,8 +10,7 @@ WITH e AS (
   UNION ALL
   SELECT customer_id, created_at, 'support', 2, ticket_id, 'ticket (' || coalesce(category, 'None') || ')', CAST(NULL AS DOUBLE)
   FROM support_tickets WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
-k AS (SELECT * FROM e WHERE customer_id IN (SELECT customer_id FROM customers)),
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY event_time DESC, o, id, description, amount ASC NULLS FIRST) AS position,
-             count(*) OVER (PARTITION BY customer_id) AS total_events FROM k)
+             count(*) OVER (PARTITION BY customer_id) AS total_events FROM e)
 SELECT customer_id, CAST(position AS INT) AS position, event_time, source, description, amount, CAST(total_events AS BIGINT) AS total_events
 FROM r WHERE position <= 100

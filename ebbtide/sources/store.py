@@ -119,5 +119,7 @@ def consistent_sample(source: Tables, out_dir: str, customers: int = 200) -> Dat
             df = df.join(keep, "customer_id", "left_semi").select(*[f.name for f in spec.schema.fields])
         path = f"{out_dir.rstrip('/')}/{spec.name}"
         rows.append((spec.name, df.count()))
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+        (df.write.mode("overwrite").option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
     return spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -14,36 +14,32 @@ from ebbtide.operators import treeshap as ts
 from ebbtide.operators.encoding import FeatureEncoder
 
 
-def _synthetic(spark, n=300, seed=0):
-    rng = np.random.default_rng(seed)
-    recency = rng.normal(50, 20, n)
-    frequency = rng.integers(0, 30, n)
-    rows = [(f"c{i:04d}", float(r), int(f), str(rng.choice(["bronze", "gold"])), str(rng.choice(["IN", "US"])),
-             int(r > 55)) for i, (r, f) in enumerate(zip(recency, frequency))]
-    # A few nulls and an unseen category exercise the fills.
-    rows[0] = ("c0000", None, 3, None, "IN", 0)
-    return spark.createDataFrame(rows, "customer_id string, recency_days double, frequency long, plan string, "
-                                       "country string, churned int")
+def _subscribers(spark):
+    """Made-up bread subscribers on a fixed grid: who was idle for 26 weeks or more leaves."""
+    rows = [(f"s{i}", float(i % 40), i * 7 % 23, ("small", "family", "office")[i % 3], ("north", "south")[i // 5 % 2], int(i % 40 >= 26))
+            for i in range(280)]
+    rows.append(("unknown", None, 3, None, "north", 0))
+    return spark.createDataFrame(rows, "customer_id string, idle_weeks double, loaves long, box string, region string, churned int")
 
 
 def test_encoder_fills_and_standardises(spark):
-    df = _synthetic(spark)
-    enc = FeatureEncoder(numericCols=["recency_days", "frequency"], categoricalCols=["plan", "country"]).fit(df)
+    df = _subscribers(spark)
+    enc = FeatureEncoder(numericCols=["idle_weeks", "loaves"], categoricalCols=["box", "region"]).fit(df)
     names = enc.feature_names()
-    assert names[:2] == ["numeric__recency_days", "numeric__frequency"]
-    assert {"categorical__plan_bronze", "categorical__plan_gold", "categorical__country_IN"} <= set(names)
+    assert names[:2] == ["numeric__idle_weeks", "numeric__loaves"]
+    assert {"categorical__box_small", "categorical__box_office", "categorical__region_north"} <= set(names)
     long = enc.long_form(df)
     assert long.where(F.col("value").isNull()).count() == 0
-    stats = long.where(F.col("feature") == "numeric__frequency").agg(F.avg("value"), F.stddev_pop("value")).first()
+    stats = long.where(F.col("feature") == "numeric__loaves").agg(F.avg("value"), F.stddev_pop("value")).first()
     assert stats[0] == pytest.approx(0.0, abs=1e-9) and stats[1] == pytest.approx(1.0, abs=1e-9)
-    unseen = spark.createDataFrame([("x", 1.0, 1, "platinum", "FR", 0)], df.schema)
+    unseen = spark.createDataFrame([("x", 1.0, 1, "castle", "west", 0)], df.schema)
     row = {r["feature"]: r["value"] for r in enc.long_form(unseen).collect()}
-    assert all(row[n] == 0.0 for n in names if n.startswith("categorical__plan_"))
+    assert all(row[n] == 0.0 for n in names if n.startswith("categorical__box_"))
 
 
 def test_models_find_planted_signal_and_attributions_add_up(spark):
-    df = _synthetic(spark)
-    enc = FeatureEncoder(numericCols=["recency_days", "frequency"], categoricalCols=["plan", "country"]).fit(df)
+    df = _subscribers(spark)
+    enc = FeatureEncoder(numericCols=["idle_weeks", "loaves"], categoricalCols=["box", "region"]).fit(df)
     data = enc.transform(df).cache()
     logistic = mo.fit_logistic(data, "churned")
     scored = logistic.transform(data).select("customer_id", "churned", mo.positive_probability(
@@ -61,18 +57,12 @@ def test_models_find_planted_signal_and_attributions_add_up(spark):
     assert int(np.argmax(np.abs(phi).mean(axis=0))) == 0
 
 
-def test_platt_calibration_lowers_brier_and_keeps_order(spark):
-    rng = np.random.default_rng(3)
-    risk = rng.uniform(0.05, 0.95, 6000)
-    y = (rng.random(6000) < risk).astype(int)
-    logit = np.log(risk / (1 - risk)) * 3.0
-    score = 1 / (1 + np.exp(-logit))
-    df = spark.createDataFrame([(f"c{i}", float(s), int(v)) for i, (s, v) in enumerate(zip(score, y))],
-                               "k string, s double, y int")
+def test_platt_calibration_of_three_score_levels(spark):
+    # Scores 0.2, 0.5 and 0.8 where 35, 50 and 65 % are positive: the log-odds shrink by ln(65/35) / ln 4.
+    rows = [(f"{s}-{i}", s, int(i < rate)) for s, rate in ((0.2, 35), (0.5, 50), (0.8, 65)) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, s double, y int")
     a, b = mo.fit_platt(df, "s", "y")
-    assert a == pytest.approx(1 / 3, abs=0.05)
-    cal = df.withColumn("c", mo.platt_probability(F.col("s"), a, b))
-    briers = cal.agg(F.avg((F.col("s") - F.col("y")) ** 2), F.avg((F.col("c") - F.col("y")) ** 2)).first()
-    assert briers[1] < briers[0]
-    ordered = cal.orderBy("s").select("c").toPandas()["c"].to_numpy()
-    assert np.all(np.diff(ordered) >= -1e-12)
+    assert a == pytest.approx(np.log(65 / 35) / np.log(4), abs=0.01)
+    assert b == pytest.approx(0.0, abs=0.01)
+    levels = df.select("s", mo.platt_probability(F.col("s"), a, b).alias("c")).distinct().orderBy("s").collect()
+    assert [r["c"] for r in levels] == pytest.approx([0.35, 0.5, 0.65], abs=0.01)
