@@ -97,5 +97,5 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, text_column: str = "
 def keep_good(docs: DataFrame, rules: list[Rule] | None = None, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns as they are."""
     judged = judge(docs.select(F.struct("*").alias("_row"), F.col(text_column).alias("text")), rules)
-    # A plain filter would be pushed below the signals and compute them again for each rule.
-    return judged.select("_row", F.explode(F.when(F.col("kept"), F.array(F.lit(1))))).select("_row.*")
+    # A filter moves below the columns it reads and computes them again for each rule, but not past a row number.
+    return judged.select("_row", "kept", F.monotonically_increasing_id().alias("_at")).where("kept and _at >= 0").select("_row.*")
