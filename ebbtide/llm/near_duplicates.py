@@ -8,17 +8,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ebbtide.llm.components import connected_components
+from ebbtide.llm.membership import with_likely
 from ebbtide.llm.sketches import shingle_sets, sketch_keys
 from ebbtide.llm.storage import prepare_workers, stored
 from ebbtide.llm.words import mix
 
 #: Sets in a block; pairs of blocks are compared at once.
 BLOCK_SETS = 256
-#: Greatest size of the table that goes to every task to find the texts of candidates.
-FILTER_SLOTS = 1 << 20
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -146,10 +144,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("component", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    # Few texts are wanted, so most are turned away before the shuffle, by a table of FILTER_SLOTS rows at most.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)).cast("int")
-    slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
-    likely = texts.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
+    # Few texts are wanted, so most are turned away before the shuffle.
+    likely = with_likely(texts, "doc_id", wanted).where("_likely").drop("_likely")
     shingles = (likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .mapInArrow(_shingle_arrays(shingle), "doc_id long, shingles binary")
                 .withColumnRenamed("doc_id", "node"))
@@ -169,8 +165,13 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80,
     Of rows that repeat an id one stays. Rows with a null id can't be compared by name and stay as they are.
     """
     groups = near_duplicate_groups(docs, shingle, percent, id_column, text_column)
-    firsts = stored(groups.where("component_id = doc_id").groupBy(F.col("doc_id").alias(id_column)).count())
-    alone = docs.join(firsts.where("count = 1"), id_column, "left_semi")
-    order = Window.partitionBy(id_column).orderBy(text_column)
-    repeated = docs.join(firsts.where("count > 1"), id_column, "left_semi").withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
-    return alone.unionByName(repeated).unionByName(docs.where(F.col(id_column).isNull()))
+    # Only ids that go or that repeat need a look; the rows of all others stay where they are.
+    special = stored(groups.groupBy(F.col("doc_id").alias(id_column))
+                     .agg(F.count("*").alias("_rows"), F.count_if(F.col("component_id") == F.col("doc_id")).alias("_firsts"))
+                     .where("_rows > 1 or _firsts = 0"))
+    marked = with_likely(docs, id_column, special.select(id_column))
+    alone = marked.where("not _likely").drop("_likely")
+    close = marked.where("_likely").drop("_likely")
+    repeated = (close.join(special.where("_firsts > 0"), id_column, "left_semi").groupBy(F.col(id_column).alias("_id"))
+                .agg(F.min_by(F.struct(*docs.columns), F.struct(text_column)).alias("_row")).select("_row.*"))
+    return alone.unionByName(close.join(special, id_column, "left_anti")).unionByName(repeated).select(docs.columns)
