@@ -15,7 +15,7 @@ from ebbtide.llm.sketches import shingle_sets, sketch_keys
 from ebbtide.llm.storage import prepare_workers, stored
 from ebbtide.llm.words import mix
 
-#: Sets in a block; pairs of blocks are compared at once.
+#: Sets in a block; a task compares the sets of one or two blocks.
 BLOCK_SETS = 256
 _SHINGLES_AT_ONCE = 4096
 
@@ -108,6 +108,19 @@ def _links(percent: int):
     return run
 
 
+def _strays(members: DataFrame, found: DataFrame, at, every) -> DataFrame:
+    """(component, node, low, high) that brings every set outside a group's largest found component to all its sets."""
+    parts = stored(members.join(found.withColumnRenamed("component", "part"), "node", "left")
+                   .select("component", "blocks", "node", F.coalesce("part", "node").alias("part")))
+    sizes = parts.groupBy("component", "part").count()
+    largest = (sizes.groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("largest"),
+                                              F.ceil((F.sum("count") - F.max("count")) / BLOCK_SETS).cast("int").alias("stray_blocks"))
+               .where("stray_blocks > 0"))
+    split = parts.join(largest, "component")
+    strays = split.where("part <> largest").select("component", "node", at("stray_blocks").alias("low"), every("blocks").alias("high"))
+    return strays.union(split.select("component", "node", every("stray_blocks"), at("blocks")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
@@ -118,8 +131,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     1. Every set gets a parity sketch whose Hamming distance is a lower bound of the symmetric difference. Within a
        size band linked sets must have an equal cell among a known number of cells; those cells are the join keys.
-    2. Sets that share keys form candidate groups. A group is cut into blocks, and pairs of blocks are compared
-       exactly on the shingles, one pair of blocks to a task; only edges that connect come out.
+    2. Sets that share keys form candidate groups. A group is cut into blocks, and each block, with the group's first
+       set, is compared exactly on the shingles. Sets that this leaves outside the group's largest component are then
+       compared with all sets of the group; two sets that are connected already need no further look.
 
     Equal sets are one node throughout. A null or blank text has an empty set and is linked with nothing. Rows with
     a null id are left out; rows that repeat an id come out as often. Other columns are not read.
@@ -138,19 +152,23 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
 
     sets = sketched.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"))
     members = stored(candidates.withColumnRenamed("node", "set_id").join(sets, "set_id").select("component", "node"))
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (members.join(blocks, "component").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    # Few texts are wanted, so most are turned away before the shuffle.
-    likely = with_likely(texts, "doc_id", wanted).where("_likely").drop("_likely")
-    shingles = (likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                .mapInArrow(_shingle_arrays(shingle), "doc_id long, shingles binary")
-                .withColumnRenamed("doc_id", "node"))
-    links = (dealt.join(shingles, "node").groupBy("component", "low", "high")
-             .applyInArrow(_links(percent), "a long, b long"))
+
+    def compared(dealt: DataFrame) -> DataFrame:
+        """Links among the sets that ``dealt`` puts into the same task, by component, low and high."""
+        wanted = dealt.select(F.col("node").alias("doc_id")).distinct()
+        # Few texts are wanted, so most are turned away before the shuffle.
+        likely = with_likely(texts, "doc_id", wanted).where("_likely").drop("_likely")
+        shingles = (likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                    .mapInArrow(_shingle_arrays(shingle), "doc_id long, shingles binary")
+                    .withColumnRenamed("doc_id", "node"))
+        return stored(dealt.join(shingles, "node").groupBy("component", "low", "high").applyInArrow(_links(percent), "a long, b long"))
+
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.min("node").alias("first"))
+    at = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    alike = compared(members.join(blocks, "component").select("component", "node", F.lit(-1).alias("low"), at("blocks").alias("high"))
+                     .union(blocks.where("blocks > 1").select("component", "first", F.lit(-1), every("blocks"))))
+    links = alike.union(compared(_strays(members.join(blocks.where("blocks > 1"), "component"), connected_components(alike), at, every)))
     components = connected_components(links)
 
     nodes = (sets.join(components, "node", "left")

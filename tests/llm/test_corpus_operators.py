@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, near_duplicates, packing, page_text, quality, revisits, secrets, sharding, similar_vectors, substrings
+from ebbtide.llm import bpe, membership, near_duplicates, packing, page_text, quality, revisits, secrets, sharding, similar_vectors, substrings
 from ebbtide.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -46,7 +46,9 @@ def texts():
     return out
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SETS, 3])
+def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
     sets = []
     for text in texts:
         own = [w.lower() for w in words(text)]
@@ -69,6 +71,16 @@ def test_one_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5]
 
 
+def test_first_look_misses_no_member(spark):
+    rows = spark.range(20_000).union(spark.createDataFrame([(None,)], "id long"))
+    seen = membership.with_likely(rows, "id", spark.range(0, 20_000, 9).toDF("x")).collect()
+    assert len(seen) == 20_001
+    assert all(r._likely for r in seen if r.id is not None and r.id % 9 == 0)
+    assert not any(r._likely for r in seen if r.id is None)
+    assert sum(r._likely for r in seen) < 2_400
+    assert membership.with_likely(rows, "id", spark.range(0).toDF("x")).where("_likely").isEmpty()
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
