@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.membership import with_likely
-from ebbtide.llm.sketches import shingle_sets, sketch_keys
+from ebbtide.llm.sketches import FREQUENCY_BITS, add_frequencies, shingle_sets, sketch_keys
 from ebbtide.llm.storage import prepare_workers, stored
 from ebbtide.llm.words import mix
 
@@ -24,7 +25,28 @@ def _long_array(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64))
 
 
-def _sketches(shingle: int, percent: int):
+def _frequent_cells(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
+    """How frequent the contents of sketch cells are, as a class (twice the binary logarithm) for each place of a table.
+
+    Every text is counted. A task reports the places that stand out among its own, and all others have class 0. The
+    table has a fixed size, however many texts there are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        for batch in batches:
+            for _, sizes, hashes in shingle_sets(batch.column(0), shingle):
+                add_frequencies(total, sizes, hashes, percent)
+        places = np.flatnonzero(total > max(2, 4 * total.mean()))
+        yield pa.record_batch({"place": pa.array(places.astype(np.int32)), "n": pa.array(total[places])})
+
+    found = texts.select("text").mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    classes = np.zeros(1 << FREQUENCY_BITS, np.uint8)
+    classes[found.column("place").to_numpy()] = np.minimum(np.round(2 * np.log2(found.column("n").to_numpy())), 127)
+    return classes
+
+
+def _sketches(shingle: int, percent: int, frequency: Broadcast):
     """Per document its set size, the set's fingerprint, and the join keys where the set is new to this task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +59,7 @@ def _sketches(shingle: int, percent: int):
                 if len(filled):
                     ids[filled] = np.bitwise_xor.reduceat(hashes, (ends - sizes)[filled])
                 ids = mix(ids + sizes.astype(np.uint64))
-                owners, keys = sketch_keys(sizes, hashes, percent)
+                owners, keys = sketch_keys(sizes, hashes, percent, frequency.value)
                 fresh = np.zeros(len(sizes), dtype=bool)
                 for i in filled:
                     if (s := int(ids[i])) not in seen:
@@ -130,7 +152,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     component is the least id reachable over links.
 
     1. Every set gets a parity sketch whose Hamming distance is a lower bound of the symmetric difference. Within a
-       size band linked sets must have an equal cell among a known number of cells; those cells are the join keys.
+       size band linked sets must have an equal cell among a known number of cells; those cells, rare contents first,
+       are the join keys.
     2. Sets that share keys form candidate groups. A group is cut into blocks, and each block, with the group's first
        set, is compared exactly on the shingles. Sets that this leaves outside the group's largest component are then
        compared with all sets of the group; two sets that are connected already need no further look.
@@ -141,8 +164,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
+    frequency = spark.sparkContext.broadcast(_frequent_cells(texts, shingle, percent))
     sketched = stored(texts.mapInArrow(
-        _sketches(shingle, percent), "doc_id long, n_shingles long, set_id long, keys array<long>"))
+        _sketches(shingle, percent, frequency), "doc_id long, n_shingles long, set_id long, keys array<long>"))
 
     # With the conditions that the join would add, both uses below are the same plan and share one shuffle.
     keyed = sketched.select("set_id", F.explode("keys").alias("key")).where("key is not null and set_id is not null").repartition("key")

@@ -13,7 +13,9 @@ import pyarrow as pa
 from ebbtide.llm.words import mix, text_words
 
 BAND_GROWTH = 1.5
-CELLS_PER_DIFFERENCE = 1.5
+CELLS_PER_DIFFERENCE = 2
+#: Places of the table that tells how frequent a cell's content is; contents share places by their hash.
+FREQUENCY_BITS = 22
 
 
 def size_bands(largest: int, percent: int) -> list[tuple[int, int, int]]:
@@ -54,14 +56,11 @@ def shingle_sets(texts: pa.Array, length: int):
         yield row, np.bincount(owner[new], minlength=len(counts)), hashes[new]
 
 
-def sketch_keys(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, key) such that two different linked sets always share a key.
+def _sketch_cells(sizes: np.ndarray, hashes: np.ndarray, percent: int):
+    """(sets, greatest difference, owner, cell, shingles in it, key) of each band; ``owner`` counts within ``sets``.
 
-    With at most d differing cells, any d + 1 cells of one sketch contain an equal one. Both sides take their first
-    d + 1 cells in an order that depends on a cell's content alone (most shingles first), so the sketch whose
-    choice reaches less far in that order has an equal cell that the other chose too.
+    A key stands for band, cell and content. Empty cells come only where a set fills too few others.
     """
-    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     ends = np.cumsum(sizes)
     for band, (low, high, most) in enumerate(size_bands(int(sizes.max(initial=0)), percent)):
         sets = np.flatnonzero((sizes >= low) & (sizes <= high))
@@ -76,14 +75,42 @@ def sketch_keys(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> tuple[np
         first = np.flatnonzero(np.diff(cell, prepend=-1))
         content, count, cell = np.bitwise_xor.reduceat(values, first), np.diff(first, append=len(cell)), cell[first]
         filled = np.bincount(cell // cells, minlength=len(sets))
-        for i in np.flatnonzero(filled <= most):
-            empty = np.setdiff1d(np.arange(i * cells, (i + 1) * cells), cell)[:most + 1 - filled[i]]
-            content, count, cell = np.append(content, np.zeros(len(empty), np.uint64)), np.append(count, np.zeros(len(empty), np.int64)), np.append(cell, empty)
-        owner = cell // cells
-        order = np.lexsort((cell, -count, owner)) if len(sets) > 1 << 20 else np.argsort(
-            (owner << 42) | ((1023 - np.minimum(count, 1023)) << 32) | (cell % cells), kind="stable")
+        spare = [np.setdiff1d(np.arange(i * cells, (i + 1) * cells), cell)[:most + 1 - filled[i]] for i in np.flatnonzero(filled <= most)]
+        if spare:
+            empty = np.concatenate(spare)
+            content, count, cell = (np.append(content, np.zeros(len(empty), np.uint64)), np.append(count, np.zeros(len(empty), np.int64)),
+                                    np.append(cell, empty))
+        owner, cell = np.divmod(cell, cells)
+        yield sets, most, owner, cell, count, mix(content ^ mix(cell.astype(np.uint64) + np.uint64(band << 40)))
+
+
+def _places(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+
+def add_frequencies(total: np.ndarray, sizes: np.ndarray, hashes: np.ndarray, percent: int) -> None:
+    """Count the cells of some sets in ``total``, which has ``2 ** FREQUENCY_BITS`` places."""
+    for *_, keys in _sketch_cells(sizes, hashes, percent):
+        places, count = np.unique(_places(keys), return_counts=True)
+        total[places] += count
+
+
+def sketch_keys(sizes: np.ndarray, hashes: np.ndarray, percent: int, frequency: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(set number, key) such that two different linked sets always share a key.
+
+    With at most d differing cells, any d + 1 cells of one sketch contain an equal one. Both sides take their first
+    d + 1 cells in an order that depends on a cell's content alone, so the sketch whose choice reaches less far in that
+    order has an equal cell that the other chose too. Any such order finds all links. This one puts rare contents first
+    (by ``frequency``, a class of 0 to 127 for each place), then cells with most shingles, so that a passage
+    that many texts quote brings few of them together.
+    """
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for sets, most, owner, cell, count, key in _sketch_cells(sizes, hashes, percent):
+        common = frequency[_places(key)].astype(np.int64) if frequency is not None else np.zeros(len(key), np.int64)
+        order = np.lexsort((cell, -count, common, owner)) if len(sets) >= 1 << 14 else np.argsort(
+            (owner << 49) | (common << 42) | ((1023 - np.minimum(count, 1023)) << 32) | cell, kind="stable")
         owner = owner[order]
-        chosen = order[np.arange(len(owner)) - np.searchsorted(owner, owner) <= most]
-        owners.append(sets[cell[chosen] // cells])
-        keys.append(mix(content[chosen] ^ mix((cell[chosen] % cells).astype(np.uint64) + np.uint64(band << 40))))
+        chosen = np.arange(len(owner)) - np.searchsorted(owner, owner) <= most
+        owners.append(sets[owner[chosen]])
+        keys.append(key[order[chosen]])
     return np.concatenate(owners), np.concatenate(keys)
