@@ -19,8 +19,9 @@ def quality_signals(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add counts that the rules use; every other column stays, columns with the same names are replaced.
 
     n_words, word_chars (code points in words), n_symbols (``# * $ % & | < >``), n_dup_lines (lines with a word that
-    equal an earlier line) and n_repeat_words (words in three-word windows that occur at least twice). All are longs;
-    they are 0 for a null or blank text.
+    equal an earlier line), line_chars and dup_line_chars (code points in all lines with a word, and in those that equal
+    an earlier line) and n_repeat_words (words in three-word windows that occur at least twice). All are longs; they are
+    0 for a null or blank text.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
@@ -43,9 +44,12 @@ def quality_signals(docs: DataFrame, text_column: str = "text") -> DataFrame:
             .withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long"))
             .withColumn("n_symbols", F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"))
             .withColumn("_lines", lines)
-            .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
+            .withColumn("_distinct", F.array_distinct("_lines"))
+            .withColumn("n_dup_lines", (F.size("_lines") - F.size("_distinct")).cast("long"))
+            .withColumn("line_chars", F.char_length(F.array_join("_lines", "")).cast("long"))
+            .withColumn("dup_line_chars", F.col("line_chars") - F.char_length(F.array_join("_distinct", "")))
             .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-            .drop("_words", "_windows", "_sorted", "_placed", "_repeated", "_lines"))
+            .drop("_words", "_windows", "_sorted", "_placed", "_repeated", "_lines", "_distinct"))
 
 
 @dataclass(frozen=True)
@@ -63,7 +67,8 @@ def default_rules() -> list[Rule]:
         Rule("too_few_words", F.col("n_words") < 50),
         Rule("repeated_words", 100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         Rule("many_symbols", F.col("n_symbols") > 0.25 * words),
-        Rule("repeated_lines", F.col("n_dup_lines") >= 5),
+        # A long text repeats some short lines by chance, so what counts is their share of the text.
+        Rule("repeated_lines", (F.col("n_dup_lines") >= 5) & (100 * F.col("dup_line_chars") > 20 * F.col("line_chars"))),
         Rule("word_length", (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 20 * words)),
     ]
 

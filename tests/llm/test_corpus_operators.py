@@ -117,6 +117,18 @@ def test_quality_signals_match_plain_counts(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if r.kept}
 
 
+def test_repeated_lines_count_by_their_share_of_the_text(spark):
+    draw = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    lines = [" ".join(draw.choices(vocabulary, k=100)) for _ in range(400)]
+    long = "\n".join(line + "\nThe end." * (i % 20 == 0) for i, line in enumerate(lines))
+    menu = "\n".join(lines[:2] + lines[2:4] * 4)
+    rows = {r.doc_id: r for r in quality.judge(corpus(spark, [long, menu]), [r for r in quality.default_rules() if r.name != "repeated_words"]).collect()}
+    assert rows[0].n_dup_lines == 19 and rows[0].kept
+    assert rows[1].n_dup_lines == 6 and rows[1].rejected_by == "repeated_lines"
+    assert quality.keep_good(corpus(spark, [long])).count() == 1
+
+
 def test_bpe_equals_the_library_and_decodes_back(spark):
     from tokenizers import Tokenizer
 
