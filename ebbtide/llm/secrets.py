@@ -25,7 +25,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Words that announce a credential, and the value after a separator or "is".
 _CONTEXT = re.compile(
     r"""\b(pass(?:word|wd|phrase|code)|pwd|secret|credentials?|private[ _-]?key|auth[ _-]?key|access[ _-]?key|login|token|api[ _-]?key)"""
-    r"""["']?(?:\x20{0,3}(?::=|=>|[:=])\x20{0,3}|\x20is\x20)["'`]?([!-&(-_a-~]{8,128})""", re.I | re.A)
+    r"""["']?(?:\x20{0,3}(?::=|=>|[:=])\x20{0,3}|\x20is\x20)["'`]?([!-&(-_a-~]{8,})""", re.I | re.A)
+_CLOSING_QUOTE = re.compile(r'(?<!\\)"')
 _CONTEXT_HINTS = ("pass", "pwd", "secret", "credential", "key", "login", "token")
 
 #: Frequent words and names in chosen passwords, most frequent first.
@@ -38,6 +39,29 @@ _LONGEST_WORD = max(map(len, _COMMON))
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _BESIDE = {a + b for row in _KEY_ROWS for pair in zip(row, row[1:]) for a, b in (pair, pair[::-1])}
 _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
+#: What prose and names in program code consist of, and the words in it.
+_PROSE = re.compile(r"""[A-Za-z_/.,:;?()\[\]{}<>"-]*""")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CALL = frozenset(("()", ").", "),", ");", ")!"))
+#: A draw from a list of 8,000 words, and the punctuation after it.
+_LISTED_WORD, _PUNCTUATION = 3.9, 0.05
+#: Longer runs of letters are several words of about six letters.
+_LONGEST_LISTED = 16
+#: Pairs of letters that are frequent in English words; few random letters consist of them.
+_PAIRS = frozenset(
+    "ab ac ad ag ai ak al am an ap ar as at au av ay ba be bi bj bl bo bs bu ca cc ce ch ci ck cl co cr ct cu da dd de di do ds du ea ec ed ee ef eg el em "
+    "en ep eq er es et ev ex fa fe ff fi fl fo fr fu ge gh gi gl gn gr gs gu ha he hi ho ia ib ic id ie if ig il im in io ip ir is it iv iz ke ks la ld le "
+    "li ll lo ls lt lu ly ma mb me mi mm mo mp mu na nc nd ne nf ng ni nk nn no ns nt nu nv ob oc od og oi ol om on oo op or os ot ou ov ow pa pe pi pl po "
+    "pp pr ps pt pu qu ra rc rd re rg ri rm rn ro rr rs rt ru ry sa sc se sh si sl so sp ss st su sy ta tc te th ti tl to tr ts tt tu ty ua ub uc ue ui ul "
+    "um un up ur us ut va ve vi wa we wh wi wo wr xp xt yp ys ze".split())
+
+
+def _word_cost(word: str) -> float:
+    """Cost of a run of letters that reads like words; infinite for one that doesn't."""
+    pairs = [a + b in _PAIRS for a, b in zip(word.lower(), word.lower()[1:])]
+    if len(pairs) - sum(pairs) > max(1, 0.25 * len(pairs)):
+        return math.inf
+    return _LISTED_WORD * (1 if len(word) <= _LONGEST_LISTED else len(word) / 6)
 
 
 def _alphabet(text: str) -> int:
@@ -50,7 +74,8 @@ def guess_cost(value: str) -> float:
     """Power of ten of the guesses an informed attacker needs: the cheapest cut of ``value`` into spans.
 
     A span is a frequent word, a date, a repeated character, a walk over neighbouring keys, or brute force. Costs of
-    spans add up (guesses multiply). ``best[i]`` is the least cost of the first i characters.
+    spans add up (guesses multiply). ``best[i]`` is the least cost of the first i characters. In a value of letters and
+    punctuation alone, which may be prose, whatever reads like a word is a span too.
     """
     n, lower = len(value), value.lower()
     each = math.log10(_alphabet(value))
@@ -58,6 +83,8 @@ def guess_cost(value: str) -> float:
     for start in range(n):
         if value[start].isdigit() and (m := _DATE.match(value, start)):
             dates.setdefault(m.end(), []).append(start)
+    prose = _PROSE.fullmatch(value.rstrip(".,;:!?)")) is not None
+    listed = {m.end(): (m.start(), _word_cost(m[0])) for m in _WORD.finditer(value)} if prose else {}
     best = [0.0] * (n + 1)
     repeat = walk = 0  # starts of the repeat and of the walk that end here
     for end in range(1, n + 1):
@@ -66,7 +93,10 @@ def guess_cost(value: str) -> float:
                 repeat = end - 1
             if lower[end - 2:end] not in _BESIDE:
                 walk = end - 1
-        cost = best[end - 1] + each
+        mark = prose and end > 1 and not value[end - 1].isalpha() and (value[end - 2].isalpha() or value[end - 2:end] in _CALL)
+        cost = best[end - 1] + (_PUNCTUATION if mark else each)
+        if end in listed:
+            cost = min(cost, best[listed[end][0]] + listed[end][1])
         for start in range(max(0, end - _LONGEST_WORD), end - 1):
             word = _WORD_COST.get(lower[start:end])
             if word is not None:
@@ -91,25 +121,23 @@ def secret_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[str, i
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(hint in lower for hint in _CONTEXT_HINTS):
-        taken = [(a, b) for _, a, b in found]
+        known = [(a, b) for _, a, b in found]
         for m in _CONTEXT.finditer(text):
-            if not any(a < m.end(2) and m.start(2) < b for a, b in taken) and _varied(m[2]) and guess_cost(m[2]) >= least_cost:
-                found.append(("guess", *m.span(2)))
+            start, end = m.span(2)
+            if text[start - 1] == '"' and (close := _CLOSING_QUOTE.search(text, start, end)):
+                end = close.start()
+            # A value that reaches beyond a known form is a secret as a whole.
+            if not any(a <= start and end <= b for a, b in known) and guess_cost(text[start:end]) >= least_cost:
+                found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _varied(value: str) -> bool:
-    """Prose and names are letters alone; a value is worth its cost only when it mixes kinds of characters."""
-    inner = value.rstrip(".,;:!?)")
-    return any(c.isdigit() for c in inner) and any(c.isalpha() for c in inner) or any(c in "!@#$%^&*+=" for c in inner[1:-1])
-
-
 def scan_secrets(docs: DataFrame, least_cost: float = LEAST_COST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, secrets, redacted) for every row; ``secrets`` is an array of (kind, start, end).
 
     Kinds: ``assign`` (a value assigned to a credential name), ``access`` (cloud access key ids), ``hex`` (long hexadecimal
-    digits) and ``guess`` (other values in a credential context whose guess cost reaches ``least_cost``). In ``redacted``
-    each secret is replaced by ``[secret]``; it equals the text when there is none. A null text has no secrets and stays
+    digits) and ``guess`` (whole values in a credential context whose guess cost reaches ``least_cost`` and that no other
+    span covers). In ``redacted`` each secret is replaced by ``[secret]``; it equals the text when there is none. A null text has no secrets and stays
     null.
     """
     prepare_workers(docs.sparkSession)

@@ -170,6 +170,17 @@ def test_secrets_in_made_up_texts(spark):
                      7: [], 8: [("assign", 9, 27)]}
 
 
+def test_secrets_are_redacted_whole():
+    # All credentials here are made up for the test.
+    long = "x9#Kq!27zLpW" * 40
+    for text, rest in [("password=hunter22$Tx!9qq ok", "[secret] ok"), (f"pwd: {long} ok", "pwd: [secret] ok"), ("pwd: qzxvkwjhpf ok", "pwd: [secret] ok"),
+                       ("login: 80351946275 ok", "login: [secret] ok"), ("pwd: zebra-ocean-violin-copper ok", "pwd: [secret] ok"), ("pwd: Hello!World ok", "pwd: [secret] ok"),
+                       ('{"password": "hunter22$Tx!9qq", "n": 1}', '{"[secret]", "n": 1}')]:
+        assert secrets.redact(text, secrets.secret_spans(text)) == rest
+    for text in ("The secret is understanding.", "The secret is well-established, they say.", "login: 11111111111", "The password is Confidential!", "passphrase = getpass.getpass()", "login: JavaScript"):
+        assert secrets.secret_spans(text) == []
+
+
 def test_guess_cost_takes_the_cheapest_cut():
     assert secrets.guess_cost("aaaaaaaaaaaa") < 4
     assert secrets.guess_cost("password2024") < secrets.guess_cost("passwxrd2f24") < secrets.guess_cost("p4zs8xrd2f%4")
