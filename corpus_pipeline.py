@@ -44,7 +44,7 @@ def safe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in sequences of at most 4,096 tokens."""
+    """Token ids of documents with their places in sequences of at most 4,096 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

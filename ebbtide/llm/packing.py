@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,7 +67,10 @@ _tokenizers: dict[str, WordTokens] = {}
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): every text's ids and ``end_id``, cut after each ``capacity`` ids."""
+    """(doc_id, piece, start, length, ids): every text's ids and ``end_id``, cut after each ``capacity`` ids.
+
+    ``ids`` holds little-endian 32-bit numbers.
+    """
     prepare_workers(docs.sparkSession)
     name = ship_file(docs.sparkSession, tokenizer_path)
     end = np.uint32(end_id).astype("<u4").tobytes()
@@ -85,14 +87,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[at:at + 4 * capacity]
-                        out.append((i, piece, at // 4, len(cut) // 4, zlib.crc32(cut)))
-                owner, piece, start, length, crc = zip(*out)
+                        out.append((i, piece, at // 4, len(cut) // 4, cut))
+                owner, piece, start, length, cuts = zip(*out)
                 yield pa.record_batch({
                     "doc_id": part.column(0).take(pa.array(owner)), "piece": pa.array(piece, pa.int32()),
-                    "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(crc, pa.int64())})
+                    "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()), "ids": pa.array(cuts, pa.binary())})
 
     return (docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInArrow(run, f"doc_id {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"))
+            .mapInArrow(run, f"doc_id {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, ids binary"))
 
 
 class _Plan:
@@ -249,6 +251,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     """Tokenize every whole text and pack the documents into sequences of at most ``capacity`` tokens.
 
     Only a document longer than a sequence is cut. Returns one row per piece: doc_id, piece, start, length,
-    ids_crc32, sequence_id, offset. A null or empty text is the end token alone; an empty table gives no rows.
+    ids (little-endian 32-bit numbers), sequence_id, offset. A sequence is its pieces' ids by offset. A null or empty text is the end token alone; an empty table gives no rows.
     """
     return pack(token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column), capacity)

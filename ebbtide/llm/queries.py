@@ -55,8 +55,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of at most 4,096 tokens."""
-    return packing.pack_documents(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
+    """Places of all documents in training sequences of at most 4,096 tokens, and digests of their tokens."""
+    pieces = packing.token_pieces(_documents(spark, data_dir), _tokenizer("word_bpe_49k.json"), capacity=4096, end_id=1)
+    # Only the digests are asked for, so the tokens need not be moved.
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests, capacity=4096)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

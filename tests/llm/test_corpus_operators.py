@@ -161,6 +161,19 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert len(filled) <= 1.03 * sum(lengths) / 100 + 1
 
 
+def test_packed_sequences_hold_the_tokens(spark, texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    found = collections.defaultdict(list)
+    for r in sorted(packing.pack_documents(corpus(spark, texts), path, capacity=512, end_id=1).collect(), key=lambda r: (r.doc_id, r.piece)):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length and len(found[r.doc_id]) == r.start
+        found[r.doc_id] += ids
+    assert found == {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_secrets_in_made_up_texts(spark):
     # All credentials here are made up for the test.
     texts = [None, "", "the password is easy", 'api_key = "abc123XYZ" and Token:short', "id AKIA" + "Q7" * 9 + " end",
