@@ -30,6 +30,8 @@ _AROUND_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies respond "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold a page or its article, whatever their classes say.
+_HOLDERS = frozenset("html body main article".split())
 
 
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
@@ -38,10 +40,10 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
     for _, a, b, c in _ATTRIBUTE.findall(attributes):
         words += re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", a or b or c).lower())
     words = sorted({w for w in words if w})
-    return ".".join([tag, *words]), tag in _AROUND or not _AROUND_WORDS.isdisjoint(words)
+    return ".".join([tag, *words]), tag in _AROUND or tag not in _HOLDERS and not _AROUND_WORDS.isdisjoint(words)
 
 
-def _events(page: str) -> Iterator[tuple[str, str, bool]]:
+def _parsed(page: str) -> Iterator[tuple[str, str, bool]]:
     """("open" | "close" | "text", element or text, around) of a page whose end tags may be missing."""
     stack: list[tuple[str, str, bool]] = []
     at = 0
@@ -82,6 +84,51 @@ def _events(page: str) -> Iterator[tuple[str, str, bool]]:
         yield "close", name, around
 
 
+def _holding(events: list[tuple[str, str, bool]]) -> set[int]:
+    """Places in ``events`` where elements open that look like surroundings but hold the article.
+
+    They hold an article or main element with more text than all that lies outside surroundings, or, where nothing lies
+    outside and there is no such element, the most text of all forms and named blocks.
+    """
+    stack: list[list] = []  # place, tag, around, text outside deeper surroundings
+    outside = 0
+    articles, blocks = [(0, [])], [(0, [])]
+    for place, (kind, value, around) in enumerate(events):
+        if kind == "open":
+            stack.append([place, value.split(".")[0], around, 0])
+        elif kind == "text":
+            size = len(value.strip())
+            for element in reversed(stack):
+                element[3] += size
+                if element[2]:
+                    break
+            else:
+                outside += size
+        else:
+            _, tag, _, size = stack[-1]
+            hiding = [e[0] for e in stack if e[2]]
+            if hiding and tag in ("article", "main"):
+                articles.append((size, hiding))
+            elif around and (tag == "form" or tag not in _AROUND):
+                blocks.append((size, hiding))
+            stack.pop()
+    size, hiding = max(articles)
+    if size > outside:
+        return set(hiding)
+    return set(max(blocks)[1]) if not outside else set()
+
+
+def _events(page: str) -> Iterator[tuple[str, str, bool]]:
+    """The parsed page, where no element that holds the article counts as lying around it."""
+    events = list(_parsed(page))
+    holding = _holding(events)
+    opened = []
+    for place, (kind, value, around) in enumerate(events):
+        if kind == "open":
+            opened.append(around and place not in holding)
+        yield kind, value, opened[-1] if kind == "open" else kind == "close" and opened.pop()
+
+
 # An expression is a list of items [name, mark, inner expression]. The mark is "" for once, "?" for optional, "+" for
 # repeated and "*" for both; a text slot has the name "#".
 

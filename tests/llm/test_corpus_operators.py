@@ -210,6 +210,16 @@ def test_main_text_and_wrapper_of_a_host(spark):
     assert page_text.align(one, two) == [["h1", "?", [["#", "", []]]], ["p", "+", [["#", "", []]]]]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='home has-sidebar'><nav>n</nav><p>The text.</p><div class=sidebar>s</div>",
+    "<body><form id=aspnet><div class=menu>n</div><div><p>The text.</p></div></form></body>",
+    "<body><div class='page has-sidebar'><nav>n</nav><article class='post no-comments'><p>The text.</p></article><aside>s</aside></div><p>c</p>",
+    "<html class=no-menu><main class=widget><p>The text.</p><div class=comments><article>no</article></div></main>",
+    "<p>The text.</p><div class=related><article>other</article></div>"])
+def test_what_holds_the_article_is_no_surrounding(page):
+    assert page_text.main_text(page, page_text.article_root(page_text.page_expression(page))) == "The text."
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "HTTP://A.example:80/?b=2&a=1#x", 10, "response", 200, "d1", {"ETag": '"1"', "Server": "old", "Content-Length": "9"}),
             (2, "http://a.example/?a=1&b=2", 200_000, "revisit", 304, "d1", {"etag": 'W/"1"', "Content-Length": "0", "Server": "new"}),
