@@ -9,10 +9,8 @@ from pyspark.sql.window import Window
 from ebbtide.llm.numbering import numbered
 from ebbtide.llm.storage import stored
 
-#: Rounds of moves; each brings most of the linked documents that still fit to their group's shard.
-ROUNDS = 3
-#: A shard may hold so much more than its share while documents move.
-SLACK = 0.1
+#: Groups with more than this part of a shard are placed one by one; there are few of them.
+LARGE_PART = 64
 
 
 def _sizes(state: DataFrame, shards: int) -> DataFrame:
@@ -21,14 +19,53 @@ def _sizes(state: DataFrame, shards: int) -> DataFrame:
     return every.join(state.groupBy("shard").agg(F.count("*").alias("size")), "shard", "left").fillna(0, ["size"])
 
 
-def _move_towards_neighbours(state: DataFrame, shards: int, total: int) -> DataFrame:
-    """Each linked document asks for the shard that holds most of its group; as many move in as have room there."""
-    votes = state.where("linked").groupBy("link", "shard").agg(F.count("*").alias("n"))
-    goals = votes.groupBy("link").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("m")).select("link", (-F.col("m.s")).alias("goal"))
-    wishes = state.where("linked").join(goals, "link").where("shard <> goal").select("row", "goal")
-    room = _sizes(state, shards).select(F.col("shard").alias("goal"), (F.lit(int(total / shards * (1 + SLACK)) + 1) - F.col("size")).alias("room"))
-    granted = numbered(wishes, ["goal"], "row").join(F.broadcast(room), "goal").where("rank < room").select("row", "goal")
-    return state.join(granted, "row", "left").withColumn("shard", F.coalesce("goal", "shard")).drop("goal")
+def _place_large(state: DataFrame, shards: int, quota: int) -> DataFrame:
+    """Put each large group, the largest first, where most room is; what one shard can't hold goes on to the next."""
+    groups = state.where("large").groupBy("link").count().orderBy(F.desc("count"), "link").collect()
+    room, places = [quota] * shards, []
+    for link, left in groups:
+        low = 0
+        while low < left and max(room):
+            to = room.index(max(room))
+            n = min(left - low, room[to])
+            places.append((link, low, low + n, to))
+            room[to] -= n
+            low += n
+    if not places:
+        return state
+    # At most LARGE_PART groups for each shard, however many rows there are.
+    ranges = state.sparkSession.createDataFrame(places, "link long, low long, high long, to int")
+    moved = (numbered(state.where("large").select("row", "link"), ["link"], "row").join(F.broadcast(ranges), "link")
+             .where("rank >= low and rank < high").select("row", "to"))
+    return state.join(moved, "row", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to")
+
+
+def _gather_small(state: DataFrame, shards: int, quota: int) -> DataFrame:
+    """Move small groups until no more of them come together; ``linked`` stays for those that did.
+
+    A group first asks for the shard that holds most of it, ties being drawn, and when refused for one drawn among
+    those with room. Rows without a group and rows of scattered groups can leave, so they take no room.
+    """
+    scattered, turn = None, 0
+    while True:
+        votes = state.where("linked and not large").groupBy("link", "shard").agg(F.count("*").alias("n"))
+        groups = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("goal"),
+                                           (F.count("*") > 1).alias("apart"))
+        marked = stored(state.join(groups, "link", "left").withColumn("apart", F.coalesce("apart", F.lit(False))))
+        taken = {r["shard"]: r["count"] for r in marked.where("linked and not apart").groupBy("shard").count().collect()}
+        room = [max(0, quota - taken.get(i, 0)) for i in range(shards)]
+        left = marked.where("apart").count()
+        if not left or not sum(room) or scattered is not None and left >= scattered:
+            return marked.withColumn("linked", F.col("linked") & ~F.col("apart")).drop("goal", "apart")
+        scattered = left
+        if turn:
+            ends = F.array(*[F.lit(sum(room[:i + 1])) for i in range(shards)])
+            drawn = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(sum(room)))
+            marked = marked.withColumn("goal", F.size(F.filter(ends, lambda end: end <= drawn)))
+        wishes = numbered(marked.where("apart").select("row", F.col("goal").alias("to")), ["to"], "row")
+        granted = wishes.where(F.col("rank") < F.get(F.array(*map(F.lit, room)), F.col("to"))).select("row", "to")
+        state = (marked.drop("goal", "apart").join(granted, "row", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to"))
+        turn += 1
 
 
 def _even_out(state: DataFrame, shards: int, total: int) -> DataFrame:
@@ -48,9 +85,9 @@ def _even_out(state: DataFrame, shards: int, total: int) -> DataFrame:
 def balanced_shards(docs: DataFrame, shards: int = 24, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row of ``docs``.
 
-    Documents with equal texts are linked. Shards start even; in each round linked documents move to the shard where
-    most of their group is, as far as it has room, which lowers the number of cut links; at last the sizes are evened
-    out to differ by one document at most. A group larger than a shard is spread over several. ``size`` is the text's
+    Documents with equal texts are linked. Shards start even; large groups are placed first, then small ones move to the
+    shard where most of the group is, or to one with room, until no more come together; at last documents without a
+    group even out the sizes to differ by one at most. A group larger than a shard fills several. ``size`` is the text's
     UTF-8 length plus 8 bytes, ``slot`` numbers a shard's documents from 0 without gaps. A null text has no bytes and
     counts as equal to the empty text. Repeated rows are separate documents; an empty table gives no rows.
     """
@@ -59,12 +96,13 @@ def balanced_shards(docs: DataFrame, shards: int = 24, id_column: str = "doc_id"
         F.col(id_column).alias("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text, F.octet_length(text)).alias("link")).withColumn("row", F.monotonically_increasing_id()))
     total = rows.count()
-    groups = rows.groupBy("link").count().where("count > 1").select("link", F.lit(True).alias("linked"))
+    quota = total // shards
+    groups = rows.groupBy("link").count().where("count > 1").select(
+        "link", F.lit(True).alias("linked"), (F.col("count") > quota // LARGE_PART).alias("large"))
     start = numbered(rows.select("row", "link", F.lit(0).alias("all")), ["all"], "row").select(
         "row", "link", (F.col("rank") % shards).cast("int").alias("shard"))
-    state = stored(start.join(groups, "link", "left").withColumn("linked", F.coalesce("linked", F.lit(False))))
-    for _ in range(ROUNDS):
-        state = stored(_move_towards_neighbours(state, shards, total))
+    state = stored(start.join(groups, "link", "left").fillna(False, ["linked", "large"]))
+    state = _gather_small(stored(_place_large(state, shards, quota)), shards, quota)
     state = stored(_even_out(state, shards, total))
     return numbered(rows.join(state.select("row", "shard"), "row"), ["shard"], "row", "slot").select(
         "doc_id", "size", "text_crc32", "shard", "slot")

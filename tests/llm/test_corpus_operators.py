@@ -259,6 +259,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(shards[f"pair {i}"]) == 1 for i in range(30)) >= 25
 
 
+def test_pairs_come_together_where_there_is_room(spark):
+    texts = [f"pair {i // 2}" for i in range(8000)] + [f"text {i}" for i in range(12_000)]
+    rows = sharding.balanced_shards(corpus(spark, texts), shards=8).collect()
+    shards = collections.defaultdict(set)
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert set(collections.Counter(r.shard for r in rows).values()) == {2500}
+    assert all(len(s) == 1 for s in shards.values())
+
+
 def test_empty_tables(spark):
     none = corpus(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
