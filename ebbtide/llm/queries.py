@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, near_duplicates, packing, page_text, quality, secrets, sharding, similar_vectors, substrings
+from ebbtide.llm import bpe, near_duplicates, packing, page_text, periodic_runs, quality, secrets, sharding, similar_vectors, substrings
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards whose counts differ by one at most, equal texts together."""
     shards = sharding.balanced_shards(_documents(spark, data_dir), shards=24)
     return shards.withColumn("law", F.lit("rows")).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document, how many periodic runs of words it has, the longest of them, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.find_periodic_runs(docs, least=6, power=4)
+    order = F.transform("runs", lambda r: F.struct((-r["length"]).alias("least"), r["start"].alias("start"), r["period"].alias("period")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("*", F.array_min(order).alias("top")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"), (-F.col("top.least")).alias("length"),
+        F.col("top.period").alias("period"), F.expr("1000 * -top.least div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
