@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, near_duplicates, packing, page_text, periodic_runs, quality, secrets, sharding, similar_vectors, substrings
+from ebbtide.llm import bpe, centroids, near_duplicates, packing, page_text, periodic_runs, quality, secrets, sharding, similar_vectors, substrings
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors.top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings with 64 components, in steps of 1/64, after three rounds of k-means."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(
+        "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    vectors = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    found = centroids.cluster_vectors(vectors, dim=64, clusters=16, rounds=3, seed=1)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards whose counts differ by one at most, equal texts together."""
     shards = sharding.balanced_shards(_documents(spark, data_dir), shards=24)
