@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, centroids, near_duplicates, packing, page_text, periodic_runs, quality, secrets, sharding, similar_vectors, substrings
+from ebbtide.llm import bpe, centroids, near_duplicates, packing, page_text, periodic_runs, quality, repeated_bytes, secrets, sharding, similar_vectors, substrings
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in strings of 100 bytes that also start earlier in the corpus, and a digest of the rest."""
+    found = repeated_bytes.remove_repeated_bytes(_documents(spark, data_dir), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their places, and all places."""
     def joined(spans):

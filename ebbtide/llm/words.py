@@ -111,3 +111,14 @@ def text_words(texts: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BY
     """(first row, end row, words) for each run of texts of a batch."""
     for row, end, data, bounds in text_chunks(texts, chunk_bytes):
         yield row, end, Words(data, bounds, lower)
+
+
+def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each position on, as far as they reach."""
+    starts = np.arange(max(len(data) - length + 1, 0))
+    return _range_hashes(_BYTE_CODES[data], starts, starts + length)
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of data[start:end] for each stretch of bytes."""
+    return _range_hashes(_BYTE_CODES[data], starts, ends)
