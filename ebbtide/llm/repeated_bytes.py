@@ -15,6 +15,7 @@ from ebbtide.llm.words import gram_hashes, mix, stretch_hashes, text_chunks
 
 _NO_ID = np.iinfo(np.int64).max
 _CHUNK = 4 << 20
+_CACHED = 1 << 15
 #: Bytes of text that one suffix array covers; strings with one anchor stay together.
 _BLOCK = 1 << 17
 #: An anchor with more places than this is split by the strings around it.
@@ -42,6 +43,25 @@ def _part(prints: np.ndarray, parts: int) -> np.ndarray:
     return ((prints >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of ``length`` bytes, place and hash of the least hashed gram in it, the leftmost of equal ones."""
+    gram = length // 3
+    span = length - gram + 1
+    places, hashes = np.zeros(max(len(data) - length + 1, 0), np.int64), np.zeros(max(len(data) - length + 1, 0), np.uint64)
+    # Blocks that fit into the processor's cache are several times faster than whole chunks.
+    for start in range(0, len(places), _CACHED):
+        own = gram_hashes(data[start:start + _CACHED + length - 1], gram)
+        least, width = (own & ~_LOW) | np.arange(len(own), dtype=np.uint64), 1
+        while 2 * width <= span:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        if span > width:
+            least = np.minimum(least[:width - span], least[span - width:])
+        at = (least & _LOW).astype(np.int64)
+        places[start:start + len(at)] = start + at
+        hashes[start:start + len(at)] = own[at]
+    return places, hashes
+
+
 class Strings:
     """Stretches of some texts in which all windows of ``length`` bytes share an anchor.
 
@@ -51,15 +71,7 @@ class Strings:
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, length: int):
-        gram = length // 3
-        hashes = gram_hashes(data, gram)
-        place = np.arange(len(hashes), dtype=np.uint64)
-        least, width, span = (hashes & ~_LOW) | place, 1, length - gram + 1
-        while 2 * width <= span:
-            least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        if span > width:
-            least = np.minimum(least[:width - span], least[span - width:])
-        at = (least & _LOW).astype(np.int64)
+        at, anchors = _anchors(data, length)
         limits = np.maximum(bounds[1:] - length + 1, bounds[:-1])
         # Windows that reach over the end of their text belong to no stretch.
         new = np.zeros(len(at) + 1, dtype=bool)
@@ -72,7 +84,8 @@ class Strings:
         inside = heads < limits[text]
         self.starts, self.text = heads[inside], text[inside]
         self.ends = np.minimum(stops[inside], limits[self.text]) + length - 1
-        self.anchors = hashes[at[self.starts]]
+        # The least hashes are small numbers, so they are spread again.
+        self.anchors = mix(anchors[self.starts])
 
 
 def _anchor_cells(ids: np.ndarray, marks: np.ndarray, strings: Strings, parts: int) -> Iterator[pa.RecordBatch]:
@@ -180,11 +193,17 @@ def _later_windows(length: int):
         ids, marks, starts, lengths = (_unpacked(table, name, np.int64, sizes) for name in ("ids", "marks", "starts", "lengths"))
         anchors = _unpacked(table, "anchors", np.uint64, sizes)
         letters = _unpacked(table, "text", np.uint8, table.column("bytes").to_pylist())
-        again = anchors == 0
+        at = np.cumsum(np.where(anchors == 0, 0, lengths)) - lengths
+        # Of equal strings all but the first are repeats, and so are those marked as such.
+        sent = np.flatnonzero(anchors)
+        order, later = _ranked(stretch_hashes(letters, at[sent], at[sent] + lengths[sent]), ids[sent], marks[sent], starts[sent])
+        again = np.concatenate([np.flatnonzero(anchors == 0), sent[order[later]]])
         out = [(ids[again], marks[again], starts[again], lengths[again])]
-        ids, marks, starts, lengths, anchors = (x[~again] for x in (ids, marks, starts, lengths, anchors))
-        at = np.cumsum(lengths) - lengths
-        order = np.argsort(anchors, kind="stable")
+        order = sent[order[~later]]
+        # A string that is alone with its anchor has nothing to be compared with.
+        order = order[np.argsort(anchors[order], kind="stable")]
+        new = np.append(np.diff(anchors[order]) != 0, True)
+        order = order[~(new & np.append(True, new[:-1]))[:len(order)]]
         heads = np.flatnonzero(np.diff(anchors[order], prepend=np.uint64(0)))
         # Blocks end between anchors.
         reach = np.cumsum(lengths[order])[np.append(heads[1:], len(order)) - 1] if len(heads) else heads
