@@ -255,7 +255,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
         raise ValueError("repeats need at least 24 bytes")
     spark = docs.sparkSession
     prepare_workers(spark)
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own_id = F.col(id_column).cast("long")
     rows = docs.select(F.coalesce(own_id, F.lit(int(_NO_ID))).alias("id"), F.xxhash64(own_id, text_column).alias("mark"),
                        F.col(text_column).alias("text"), own_id.alias("doc_id"))
