@@ -7,59 +7,44 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.plans.models import remember
-from ebbtide.session import store_dir
 from ebbtide.sources import store as st
 from ebbtide.sources.schemas import STREAM_MESSAGES, TOPIC_TABLES
 from ebbtide.sources.tables import Tables
 from ebbtide.streaming.ingest import Ingestor
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
-
-def base_store(spark: SparkSession, data_dir: str, name: str = "base") -> st.BaseStore:
-    return st.BaseStore(spark, f"{store_dir(spark)}/{name}-{_tag(data_dir)}")
-
-
 def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five raw tables unchanged as base tables (event tables by month); clear stored results."""
-    store = base_store(spark, data_dir, "loaded")
-    return st.load_raw_tables(Tables(spark, data_dir), store)
+    return st.load_raw_tables(Tables(spark, data_dir), st.data_store(spark, data_dir))
 
 
 def seed_if_empty(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
-    """Load the raw tables only when the store holds no customers yet."""
-    store = st.BaseStore(spark, base_dir) if base_dir else base_store(spark, data_dir)
+    """Load the raw tables only when the store holds no customers yet (by default a store of its own)."""
+    store = st.BaseStore(spark, base_dir) if base_dir else st.data_store(spark, data_dir, "seeded")
     return st.seed_if_empty(Tables(spark, data_dir), store)
 
 
 def consistent_sample(spark: SparkSession, data_dir: str, customers: int = 200) -> DataFrame:
     """CSV export of the first customers, all products and only those customers' events."""
-    out = f"{store_dir(spark)}/sample-{_tag(data_dir)}"
+    out = st.data_store(spark, data_dir).path("sample")
     return st.consistent_sample(Tables(spark, data_dir), out, customers)
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> tuple[st.BaseStore, Ingestor]:
-    def build():
-        store = base_store(spark, data_dir)
-        st.seed_if_empty(Tables(spark, data_dir), store)
-        glob = f"{data_dir.rstrip('/')}/{STREAM_MESSAGES.name}*.parquet"
-        ingestor = Ingestor(spark, store, glob)
-        ingestor.run()
-        return store, ingestor
-    return remember(spark, data_dir, "stream_ingest", build)
+def ingest_arrived(spark: SparkSession, data_dir: str) -> Ingestor:
+    """Ingest the messages that arrived since the last call into the data folder's store."""
+    store = st.data_store(spark, data_dir)
+    st.seed_if_empty(Tables(spark, data_dir), store)
+    ingestor = Ingestor(spark, store, f"{data_dir.rstrip('/')}/{STREAM_MESSAGES.name}*.parquet")
+    ingestor.run()
+    return ingestor
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each new streamed event once into the stored event tables; one row per inserted event."""
-    store, _ = _ingested(spark, data_dir)
+    store = ingest_arrived(spark, data_dir).store
     raw = Tables(spark, data_dir)
     out = None
     for topic, spec in TOPIC_TABLES.items():
@@ -73,5 +58,4 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages refused by ingestion, with the reason."""
-    _, ingestor = _ingested(spark, data_dir)
-    return ingestor.quarantine()
+    return ingest_arrived(spark, data_dir).quarantine()

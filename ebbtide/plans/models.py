@@ -12,6 +12,7 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from ebbtide.operators import models as mo
 from ebbtide.operators.encoding import FeatureEncoder, FeatureEncoderModel
 from ebbtide.operators.features import CATEGORICAL_FEATURES, CUTOFF, NUMERIC_FEATURES
 from ebbtide.session import materialize, store_dir
+from ebbtide.sources.store import data_store
 from ebbtide.sources.tables import Tables
 
 TRAIN_CUTOFFS = lab.TRAINING_CUTOFFS[:-1]
@@ -253,10 +255,21 @@ def clv_predict(spark: SparkSession, data_dir: str, as_of: str = TEST_CUTOFF) ->
     return predicted_clv(spark, data_dir, _scoring_features(spark, data_dir, as_of))
 
 
-def append_model_run(spark: SparkSession, model_name: str, model_version: str, metrics: dict,
+def churn_pipeline(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The fitted churn model from raw features to calibrated probability."""
+    a, b = platt_parameters(spark, data_dir)
+    return PipelineModel(stages=[churn_encoder(spark, data_dir), boosted_churn_model(spark, data_dir), mo.PlattModel(a=a, b=b)])
+
+
+def clv_pipeline(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The fitted value model from raw features to log-scale value."""
+    return PipelineModel(stages=[clv_encoder(spark, data_dir), boosted_clv_model(spark, data_dir)])
+
+
+def append_model_run(spark: SparkSession, data_dir: str, model_name: str, model_version: str, metrics: dict,
                      trained_at: dt.datetime | None = None) -> DataFrame:
     """Append one training run with its metrics to the stored model runs."""
-    path = f"{store_dir(spark)}/model_runs"
+    path = data_store(spark, data_dir).path("model_runs")
     try:
         last = spark.read.parquet(path).agg(F.max("run_id")).first()[0] or 0
     except AnalysisException:
@@ -271,8 +284,8 @@ def append_model_run(spark: SparkSession, model_name: str, model_version: str, m
     return row
 
 
-def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the calibrated churn classifier, save it, record the run and report its test metrics."""
+def train_churn_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Version under which the calibrated churn classifier is saved, and its test metrics."""
     test = encoded_churn(spark, data_dir, "test")
     a, b = platt_parameters(spark, data_dir)
     model = boosted_churn_model(spark, data_dir)
@@ -280,23 +293,26 @@ def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = out.select("customer_id", mo.platt_probability(mo.positive_probability(out), a, b)
                       .alias("churn_probability"), "churned")
     m = _metrics_row(rows)
-    store = store_dir(spark)
-    version = f"churn-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
-    model.write().save(f"{store}/models/{version}")
+    version = data_store(spark, data_dir).models.save("churn", churn_pipeline(spark, data_dir))
     metrics = {"n": m["n"], "base_rate": m["base_rate"], "roc_auc": m["roc_auc"], "pr_auc": m["pr_auc"],
                "brier": m["brier"], "precision_at_10pct": m["precision_at_10pct"],
                "lift_at_10pct": m["lift_at_10pct"], "precision": m["precision"], "recall": m["recall"], "f1": m["f1"],
                "platt_a": a, "platt_b": b}
-    append_model_run(spark, "churn", version, metrics)
-    return spark.createDataFrame(
+    append_model_run(spark, data_dir, "churn", version, metrics)
+    return version, spark.createDataFrame(
         [(m["n"], m["base_rate"], m["roc_auc"], m["pr_auc"], m["brier"], m["precision_at_10pct"], m["lift_at_10pct"],
           m["precision"], m["recall"], m["f1"])],
         "n_test bigint, base_rate double, roc_auc double, pr_auc double, brier double, precision_at_10pct double, "
         "lift_at_10pct double, precision double, recall double, f1 double")
 
 
-def clv_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the value regressor, save it, record the run and report its test errors."""
+def churn_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the calibrated churn classifier, save it, record the run and report its test metrics."""
+    return train_churn_model(spark, data_dir)[1]
+
+
+def train_clv_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Version under which the value regressor is saved, and its test errors."""
     model = boosted_clv_model(spark, data_dir)
     test = clv_encoder(spark, data_dir).transform(_split(clv_pool(spark, data_dir), "test"))
     rows = model.transform(test).select(
@@ -304,15 +320,18 @@ def clv_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(rows)
     reg = me.regression_metrics(rows, "customer_id", "future_clv", "predicted_clv").first()
     cap = me.high_value_capture(rows, "customer_id", "future_clv", "predicted_clv").first()
-    store = store_dir(spark)
-    version = f"clv-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:6]}"
-    model.write().save(f"{store}/models/{version}")
+    version = data_store(spark, data_dir).models.save("clv", clv_pipeline(spark, data_dir))
     metrics = {"mae": reg["mae"], "rmse": reg["rmse"], "median_ae": reg["median_ae"], "spearman": reg["spearman"],
                "capture_at_10pct": cap["capture"], "mean_actual": reg["mean_actual"],
                "mean_predicted": reg["mean_predicted"]}
-    append_model_run(spark, "clv", version, metrics)
-    return spark.createDataFrame(
+    append_model_run(spark, data_dir, "clv", version, metrics)
+    return version, spark.createDataFrame(
         [(reg["n"], reg["mean_actual"], reg["mean_predicted"], reg["mae"], reg["rmse"], reg["median_ae"],
           reg["spearman"], cap["capture"])],
         "n_test bigint, mean_actual double, mean_predicted double, mae double, rmse double, median_ae double, "
         "spearman double, capture_at_10pct double")
+
+
+def clv_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the value regressor, save it, record the run and report its test errors."""
+    return train_clv_model(spark, data_dir)[1]

@@ -13,7 +13,8 @@ from ebbtide.operators import segments as sg
 from ebbtide.operators.encoding import FeatureEncoder
 from ebbtide.plans.customers import rfm_segments_full
 from ebbtide.plans.models import remember
-from ebbtide.session import materialize, store_dir
+from ebbtide.session import materialize
+from ebbtide.sources.store import data_store
 from ebbtide.sources.tables import Tables
 
 DEFAULT_DATE = "2025-12-31"
@@ -157,5 +158,5 @@ def segmentation_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_DATE, k:
     out = labelled.join(names, "cluster").select("customer_id", F.col("name").alias("segment"),
                                                  F.lit(day).alias("as_of"))
     out = materialize(out)
-    out.write.mode("overwrite").parquet(f"{store_dir(spark)}/customer_segments")
+    out.write.mode("overwrite").parquet(data_store(spark, data_dir).path("customer_segments"))
     return out

@@ -8,11 +8,17 @@ empties the stored scoring results.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ebbtide.session import store_dir
+from ebbtide.sources.registry import ModelRegistry
 from ebbtide.sources.schemas import (
     ALL_TABLES, CUSTOMER_EXPLANATIONS, CUSTOMER_SEGMENTS, CUSTOMERS, PREDICTIONS, RAW_TABLES, TableSpec)
 from ebbtide.sources.tables import Tables
@@ -32,8 +38,27 @@ class BaseStore:
         return f"{self.root}/{name}"
 
     @property
-    def quarantine_path(self) -> str:
-        return self.path("stream_quarantine")
+    def models(self) -> ModelRegistry:
+        return ModelRegistry(self.spark, self.path("models"))
+
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A result that is computed and written the first time only; a write that was cut short is repeated."""
+        done = self.path(f"done/{name}")
+        try:
+            finished = not self.spark.read.schema("done boolean").parquet(done).isEmpty()
+        except AnalysisException:
+            finished = False
+        if not finished:
+            build().write.mode("overwrite").parquet(self.path(name))
+            self.spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(done)
+        return self.spark.read.parquet(self.path(name))
+
+    def load_id(self) -> str:
+        """Names the load that the base tables came from; streams start anew after each."""
+        try:
+            return self.spark.read.schema("load_id string").parquet(self.path("loads")).first()["load_id"]
+        except AnalysisException:
+            return "unloaded"
 
     def _stored_schema(self, name: str) -> T.StructType:
         spec = ALL_TABLES[name]
@@ -82,6 +107,12 @@ class BaseStore:
         return self._raw(name).count() if self.exists(name) else 0
 
 
+def data_store(spark: SparkSession, data_dir: str, name: str = "data") -> BaseStore:
+    """The store of one data folder: base tables, models and all results that jobs keep for it."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return BaseStore(spark, f"{store_dir(spark)}/{name}-{tag}")
+
+
 def load_raw_tables(source: Tables, store: BaseStore) -> DataFrame:
     """Write the five raw tables unchanged as base tables and empty the stored results."""
     spark = store.spark
@@ -93,6 +124,7 @@ def load_raw_tables(source: Tables, store: BaseStore) -> DataFrame:
         rows.append((spec.name, read, store.count(spec.name)))
     for spec in CLEARED_ON_LOAD:
         store.write(spec, spark.createDataFrame([], spec.schema))
+    spark.createDataFrame([(uuid.uuid4().hex[:12],)], "load_id string").write.mode("overwrite").parquet(store.path("loads"))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 

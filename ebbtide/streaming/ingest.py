@@ -1,27 +1,27 @@
 """Insert-once ingestion of the event topics with Structured Streaming.
 
-Each topic is its own streaming query with its own checkpoint. A micro-batch is
-handled in ``foreachBatch``:
+Each topic is its own streaming query with its own checkpoint; the topics run side by side. A micro-batch is handled in
+``foreachBatch``:
 
-1. decode the JSON value against the topic's table schema; a message is
-   malformed when the value is null, not a JSON object, or any column is
-   missing, null or of the wrong type (text must be a JSON string, numbers JSON
-   numbers, times ISO-8601 text that parses);
+1. decode the JSON value against the topic's table schema; a message is malformed when the value is null, not one JSON
+   object, or any column is missing, null or of the wrong type (text must be a JSON string, numbers JSON numbers, times
+   ISO-8601 text that parses);
 2. refuse events of customers that are not stored (exact match);
-3. keep the earliest message per event id (timestamp, partition, offset);
-4. append only ids absent from the stored table (an anti join).
+3. keep the earliest message per event id (timestamp, partition, offset) whose id is absent from the stored table;
+4. write these events to the batch's log, and append the log to the stored table.
 
-Refused messages go to a quarantine table with their reason. Because step 4
-compares with the stored table itself, a replayed batch, a restart or a fresh
-checkpoint adds nothing, and an append interrupted before its checkpoint
-commit heals on replay. No streaming state is kept, so late events are
+Refused messages go to a quarantine table with their reason. A batch that is run again finds its log and appends only what
+is still missing from the table, so a stop at any point, a replay or a fresh checkpoint adds nothing twice. The logs hold
+every inserted event once, for streams that follow (see ``activity``). No streaming state is kept here, so late events are
 inserted like any other, and the first write of an id wins.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,53 +47,34 @@ class TopicSpec:
         return self.table.time_column
 
 
-def _json_schema(spec: TableSpec) -> T.StructType:
-    """The table's columns as they travel in JSON: times as text."""
-    fields = []
-    for f in spec.schema.fields:
-        dtype = T.StringType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType
-        fields.append(T.StructField(f.name, dtype, True))
-    return T.StructType(fields)
-
-
-def _type_check(spec: TableSpec, value: Column, parsed: Column) -> Column:
-    """True when every column is present, non-null and of its declared JSON type."""
-    ok = parsed.isNotNull()
-    for f in spec.schema.fields:
-        field = parsed[f.name]
-        ok = ok & field.isNotNull()
-        quoted = value.rlike(f'"{f.name}"\\s*:\\s*"')
-        numeric = value.rlike(f'"{f.name}"\\s*:\\s*-?[0-9]')
-        if isinstance(f.dataType, (T.StringType, T.TimestampNTZType)):
-            ok = ok & quoted
-        else:
-            ok = ok & numeric
-        if isinstance(f.dataType, T.TimestampNTZType):
-            ok = ok & field.try_cast("timestamp_ntz").isNotNull()
-    return ok
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+_JSON_TYPES = {"string": "STRING", "timestamp_ntz": "STRING", "int": "BIGINT", "bigint": "BIGINT", "double": "(BIGINT|DOUBLE|DECIMAL.*)"}
+
+
+def _field(event: Column, name: str, kind: str) -> Column:
+    """A column of a JSON object, null where it is missing or not of the JSON type that ``kind`` needs."""
+    path = f"$.{name}"
+    typed = F.schema_of_variant(F.try_variant_get(event, path, "variant")).rlike(f"^{_JSON_TYPES[kind]}$")
+    if kind == "timestamp_ntz":
+        text = F.try_variant_get(event, path, "string")
+        return F.when(typed & text.rlike(_ISO_TIME), text.try_cast(kind))
+    return F.when(typed, F.try_variant_get(event, path, kind))
 
 
 def decode(messages: DataFrame, topic: TopicSpec) -> DataFrame:
-    """Messages of one topic with ``_ok`` (well formed) and the decoded columns."""
-    spec = topic.table
-    value = F.col("value")
-    parsed = F.from_json(value, _json_schema(spec))
-    well_formed = F.when(value.isNull(), F.lit(False)).otherwise(_type_check(spec, value, parsed))
-    rows = messages.where(F.col("topic") == topic.topic).select(
-        "topic", "partition", "offset", "timestamp", parsed.alias("_e"), well_formed.alias("_ok"))
-    cols = []
-    for f in spec.schema.fields:
-        c = F.col("_e")[f.name]
-        if isinstance(f.dataType, T.TimestampNTZType):
-            c = c.try_cast("timestamp_ntz")
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return rows.select("topic", "partition", "offset", "timestamp", F.coalesce("_ok", F.lit(False)).alias("_ok"),
-                       *cols)
-
-
-def classify(messages: DataFrame, topic: TopicSpec, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages of one topic with the decoded columns, and ``_ok`` where all of them are well formed."""
+    # In brackets, text behind the object makes the whole value invalid.
+    parsed = messages.where(F.col("topic") == topic.topic).withColumn("_all", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))
+    single = F.try_variant_get("_all", "$[1]", "variant").isNull()
+    event = parsed.withColumn("_event", F.when(single, F.try_variant_get("_all", "$[0]", "variant")))
+    fields = [_field(F.col("_event"), f.name, f.dataType.simpleString()).alias(f.name) for f in topic.table.schema.fields]
+    names = [f.name for f in topic.table.schema.fields]
+    rows = event.select("topic", "partition", "offset", "timestamp", *fields)
+    return rows.withColumn("_ok", F.forall(F.array(*[F.col(n).isNotNull() for n in names]), lambda present: present))
+
+
+def classify(decoded: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted events with message coordinates, refused messages with a reason)."""
-    decoded = decode(messages, topic)
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \
         .withColumn("_known", F.lit(True))
     tagged = decoded.join(known, "customer_id", "left")
@@ -141,40 +122,59 @@ class Ingestor:
         self.spark = spark
         self.store = store
         self.messages = messages
-        self.checkpoint_root = (checkpoint_root or f"{store.root}/_checkpoints").rstrip("/")
+        self.load = store.load_id()
+        self.checkpoint_root = (checkpoint_root or store.path(f"checkpoints-{self.load}")).rstrip("/")
+        self._tag = hashlib.sha1(self.checkpoint_root.encode()).hexdigest()[:10]
 
     def _stream(self) -> DataFrame:
         if isinstance(self.messages, str):
             return file_messages(self.spark, self.messages)
         return self.messages()
 
+    def _log(self, topic: str) -> str:
+        return f"inserted-{self.load}/{topic}"
+
     def _batch_writer(self, topic: TopicSpec):
         def write(batch: DataFrame, epoch_id: int) -> None:
-            accepted, refused = classify(batch, topic, self.store.read("customers"))
-            self._quarantine(refused)
-            events = first_per_id(accepted, topic)
-            fresh = new_events(events, topic, self.store.read(topic.table.name))
-            self.store.append(topic.table, fresh)
+            decoded = decode(batch, topic).persist(StorageLevel.MEMORY_AND_DISK)
+
+            def insertable() -> DataFrame:
+                accepted, refused = classify(decoded, self.store.read("customers"))
+                self._quarantine(topic, refused)
+                return new_events(first_per_id(accepted, topic), topic, self.store.read(topic.table.name))
+
+            logged = self.store.once(f"{self._log(topic.topic)}/{self._tag}-{epoch_id}", insertable)
+            self.store.append(topic.table, new_events(logged, topic, self.store.read(topic.table.name)))
+            decoded.unpersist()
         return write
 
-    def _quarantine(self, refused: DataFrame) -> None:
+    def _quarantine(self, topic: TopicSpec, refused: DataFrame) -> None:
         """Append refused messages not already recorded (a replayed batch adds nothing)."""
         known = self.quarantine().select("topic", "partition", "offset")
         fresh = refused.join(known, ["topic", "partition", "offset"], "left_anti")
-        fresh.write.mode("append").parquet(self.store.quarantine_path)
+        fresh.write.mode("append").parquet(self.store.path(f"quarantine-{self.load}/{topic.topic}"))
 
     def run(self, topics: dict[str, TableSpec] = TOPIC_TABLES) -> None:
-        """Process everything available on every topic, then stop (resumable)."""
+        """Process everything available on all topics at the same time, then stop (resumable)."""
+        queries = []
         for name, table in topics.items():
-            topic = TopicSpec(name, table)
-            stream = self._stream().where(F.col("topic") == name)
-            query = (stream.writeStream.foreachBatch(self._batch_writer(topic))
-                     .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
-                     .trigger(availableNow=True).start())
+            self.store.once(f"{self._log(name)}/start", lambda: self.spark.createDataFrame([], table.schema))
+            queries.append(self._stream().where(F.col("topic") == name).writeStream
+                           .foreachBatch(self._batch_writer(TopicSpec(name, table)))
+                           .option("checkpointLocation", f"{self.checkpoint_root}/{name}")
+                           .trigger(availableNow=True).start())
+        for query in queries:
             query.awaitTermination()
 
+    def inserted(self, topic: str, table: TableSpec) -> DataFrame:
+        """A stream of the events that were inserted into a topic's table, each once."""
+        return (self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+                .parquet(self.store.path(self._log(topic))))
+
     def quarantine(self) -> DataFrame:
+        """All refused messages with their reason."""
         try:
-            return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.store.quarantine_path)
+            return (self.spark.read.schema(QUARANTINE_SCHEMA).option("recursiveFileLookup", True)
+                    .parquet(self.store.path(f"quarantine-{self.load}")))
         except AnalysisException:
             return self.spark.createDataFrame([], QUARANTINE_SCHEMA)

@@ -10,11 +10,14 @@ import os
 import re
 import tempfile
 
+import pytest
+
 from builders import customers, interactions, products, purchases, tickets
-from ebbtide.sources.schemas import STREAM_MESSAGES, TOPIC_TABLES
-from ebbtide.sources.store import BaseStore, seed_if_empty
+from ebbtide.sources.schemas import PURCHASES, STREAM_MESSAGES, TOPIC_TABLES
+from ebbtide.sources.store import BaseStore, load_raw_tables, seed_if_empty
 from ebbtide.sources.tables import Tables
-from ebbtide.streaming.ingest import Ingestor
+from ebbtide.streaming.activity import CustomerActivity
+from ebbtide.streaming.ingest import Ingestor, TopicSpec, decode
 
 BASE = dt.datetime(2026, 6, 30, 12)
 
@@ -39,6 +42,10 @@ MESSAGES = [
     ("orders", 8, _order("O108", "C2", order_date="2026-13-01T00:00:00")),  # impossible time
     ("orders", 9, _order("O109", "C2").replace('"customer_id": "C2"', '"customer_id": 2')),
     ("orders", 10, _order("O110", "C2", order_date="2026-04-01T00:00:00")),  # late but valid
+    ("orders", 11, _order("O111", "C2") + " and more"),                     # text behind the object
+    ("orders", 12, _order("O112", "C2") + "," + _order("O113", "C2")),      # two objects
+    ("orders", 13, json.dumps({"order": json.loads(_order("O114", "C2"))})),  # columns inside another object
+    ("orders", 14, _order("O115", "C2", quantity={"amount": 1}, note='"quantity": 1')),  # object in place of a number
     ("interactions", 0, json.dumps({"interaction_id": "I100", "customer_id": "C2",
                                     "event_time": "2026-07-01T08:00:00", "event_type": "login", "channel": "web"})),
     ("support-tickets", 0, json.dumps({"ticket_id": "T100", "customer_id": "C1", "created_at": "2026-07-02T09:00:00",
@@ -127,6 +134,47 @@ def test_ingest_matches_rules_and_replays_add_nothing(spark):
     assert ingestor.quarantine().count() == len(expected_refused)
 
 
+@pytest.mark.parametrize("when,ok", [
+    ("2026-07-01", True), ("2026-07-01T10:00", True), ("2026-07-01T10:00:00.123456", True), ("2026-07-01T10:00:00Z", True),
+    ("2026-7-1", False), ("2026", False), (" 2026-07-01", False), ("T10:00:00", False), ("2026-07-01 10:00:00", False), ("01/07/2026 10:00", False)])
+def test_times_are_iso_text(spark, when, ok):
+    rows = [("orders", 0, 0, BASE, "C", _order("O1", "C1", order_date=when))]
+    assert decode(spark.createDataFrame(rows, STREAM_MESSAGES.schema), TopicSpec("orders", PURCHASES)).first()._ok is ok
+
+
+def test_activity_counts_each_event_once(spark):
+    src, store, root = _setup(spark)
+    more = [("orders", 0, 20, BASE, "C", _order("O120", "C2", order_date="2026-01-05T00:00:00")),
+            ("orders", 0, 21, BASE, "C", _order("O110", "C2")),
+            ("support-tickets", 0, 22, BASE, "C", json.dumps({"ticket_id": "T101", "customer_id": "C2", "created_at": "2026-07-03T09:00:00",
+                                                              "category": "cancellation_request"}))]
+
+    def totals():
+        activity = CustomerActivity(Ingestor(spark, store, f"{src}/stream_messages*"))
+        activity.ingestor.run()
+        activity.run()
+        return {r.customer_id: tuple(r)[1:] for r in activity.totals().collect()}
+
+    time = dt.datetime.fromisoformat
+    first = {"C1": (2, 1, 0, time("2026-06-30T10:00:00"), time("2026-07-02T09:00:00")),
+             "C2": (2, 1, 0, time("2026-04-01T00:00:00"), time("2026-07-01T08:00:00"))}
+    assert totals() == first
+    assert totals() == first
+    # Messages that arrive between two calls, one of them with an id that is stored.
+    spark.createDataFrame(more, STREAM_MESSAGES.schema).write.parquet(f"{src}/stream_messages_later.parquet")
+    assert totals() == first | {"C2": (4, 2, 1, time("2026-01-05T00:00:00"), time("2026-07-03T09:00:00"))}
+
+
+def test_load_starts_ingestion_anew(spark):
+    src, store, _ = _setup(spark)
+    Ingestor(spark, store, f"{src}/stream_messages*").run()
+    before = _inserted(spark, src, store)
+    load_raw_tables(Tables(spark, src), store)
+    assert not _inserted(spark, src, store)
+    Ingestor(spark, store, f"{src}/stream_messages*").run()
+    assert _inserted(spark, src, store) == before
+
+
 def test_seed_only_when_empty(spark):
     src, store, _ = _setup(spark)
     again = seed_if_empty(Tables(spark, src), store).first()
