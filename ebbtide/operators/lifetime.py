@@ -206,12 +206,13 @@ def fit_gamma_gamma(summary: DataFrame, start: Sequence[float] = (1.0, 1.0, 1.0)
     return params, unit, n
 
 
-def hyp2f1(a: Column, b: Column, c: Column, z: Column) -> Column:
-    """Gauss hypergeometric series for 0 <= z < 1, summed until a term is below 1e-20 of the leading ones.
+def hyp2f1(a: float, b: float, c: Column, z: Column) -> Column:
+    """Gauss hypergeometric series for 0 <= z < 1 and c >= a, summed until terms are below 1e-20 of the first.
 
-    Terms shrink by z in the long run, so their number follows from z.
+    No factor (a + j) / (c + j) is above 1, so a term is at most about j^(b - 2) z^j, and b and z give the number of terms.
     """
-    terms = F.coalesce(F.ceil(F.lit(60.0) / -F.log(z)), F.lit(0)) + 50
+    decay = -F.log(z)
+    terms = F.coalesce(F.ceil((60.0 + 12.0 * max(b, 0.0)) / decay), F.lit(0)) + 50
     init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
 
     def step(acc, j):
@@ -224,7 +225,9 @@ def hyp2f1(a: Column, b: Column, c: Column, z: Column) -> Column:
 def expected_purchases(summary: DataFrame, params: Sequence[float], unit: float, horizon_days: float) -> DataFrame:
     """Expected purchase days within the horizon per buyer (times in the fit's units).
 
-    The series is evaluated once per distinct (x, t_x, T) and joined back.
+    The series is evaluated once per distinct (x, t_x, T) and joined back. Its usual form has both upper parameters grow
+    with x, so that for frequent buyers terms rise for long before they fall, and nearly cancel the power before it. Euler's
+    transformation F(p, q; c; z) = (1 - z)^(c - p - q) F(c - p, c - q; c; z) takes x out of both.
     """
     r, alpha, a, b = (float(v) for v in params)
     h = horizon_days / unit
@@ -233,9 +236,8 @@ def expected_purchases(summary: DataFrame, params: Sequence[float], unit: float,
     tx = F.col("t_x") / unit
     T = F.col("T") / unit
     z = F.lit(h) / (F.lit(alpha) + T + F.lit(h))
-    f21 = hyp2f1(F.lit(r) + x, F.lit(b) + x, F.lit(a + b - 1) + x, z)
-    num = (F.lit(a + b - 1) + x) / F.lit(a - 1) * (
-        1 - F.pow((F.lit(alpha) + T) / (F.lit(alpha) + T + F.lit(h)), F.lit(r) + x) * f21)
+    f21 = hyp2f1(a + b - 1 - r, a - 1, F.lit(a + b - 1) + x, z)
+    num = (F.lit(a + b - 1) + x) / F.lit(a - 1) * (1 - F.pow(1 - z, F.lit(a - 1)) * f21)
     den = 1 + F.when(F.col("x") > 0, F.lit(a) / (F.lit(b - 1) + x)
                      * F.pow((F.lit(alpha) + T) / (F.lit(alpha) + tx), F.lit(r) + x)).otherwise(F.lit(0.0))
     valued = triples.select("x", "t_x", "T", F.greatest(num / den, F.lit(0.0)).alias("expected_purchases"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.text import trimmed
 from ebbtide.operators import analytics as an
 from ebbtide.operators import features as feat
 from ebbtide.operators import labels as lab
+from ebbtide.operators.attribution import last_touch
 from ebbtide.operators.features import CUTOFF
 from ebbtide.plans.customers import rfm_segments_full
 from ebbtide.sources.tables import Tables
@@ -226,3 +228,13 @@ def engagement_churn_lift(spark: SparkSession, data_dir: str, cutoff=None, bands
         F.count(F.lit(1)).cast("long").alias("customers"),
         F.avg("interactions_90d").alias("mean_interactions_90d"),
         F.avg(F.col("churned").cast("double")).alias("churn_rate")))
+
+
+def revenue_attribution(spark: SparkSession, data_dir: str, until: str = "2026-07-01", days: int = 30) -> DataFrame:
+    """Orders and revenue per month and kind of the last interaction before each order."""
+    t = Tables(spark, data_dir)
+    touched = last_touch(feat.qualifying_orders(t.purchases, until), t.interactions, days)
+    kind = lambda name: F.when(F.col("touch").isNull(), "none").otherwise(
+        F.coalesce(F.lower(trimmed(F.col(f"touch.{name}"))), F.lit("unknown"))).alias(name)
+    return (touched.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), kind("event_type"), kind("channel"))
+            .agg(F.count("*").alias("orders"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue")))

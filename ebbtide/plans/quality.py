@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.operators import quality as dq
+from ebbtide.operators.cleaning import judge_rows
+from ebbtide.session import materialize
 from ebbtide.sources.schemas import ORDER_STATUSES, RAW_TABLES
+from ebbtide.sources.store import data_store
 from ebbtide.sources.tables import Tables
 
 WINDOW_START = dt.date(2024, 1, 1)
@@ -63,3 +69,17 @@ def dq_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of orders per status value as recorded."""
     return dq.status_mix(_frames(spark, data_dir)["purchases"])
+
+
+def clean_tables(spark: SparkSession, data_dir: str, first_day: dt.date = WINDOW_START, last_day: dt.date = WINDOW_END) -> DataFrame:
+    """Write clean copies of the five raw tables, and every refused row with its reason; returns rows per table and outcome.
+
+    The copies lie below ``clean`` in the data folder's store, refused rows below ``refused`` with ``outcome`` and ``copies``.
+    """
+    frames, store, counts = _frames(spark, data_dir), data_store(spark, data_dir), []
+    for spec in RAW_TABLES:
+        rows = materialize(judge_rows(frames, spec, first_day, last_day))
+        rows.where("outcome = 'clean'").drop("outcome", "copies").write.mode("overwrite").parquet(store.path(f"clean/{spec.name}"))
+        rows.where("outcome <> 'clean'").write.mode("overwrite").parquet(store.path(f"refused/{spec.name}"))
+        counts.append(rows.groupBy("outcome").agg(F.sum("copies").alias("rows")).select(F.lit(spec.name).alias("table_name"), "outcome", "rows"))
+    return reduce(DataFrame.unionByName, counts)
