@@ -6,7 +6,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-JOB_MODULES = ("customers", "analytics", "quality", "reports", "models", "segments", "lifetime", "ingest", "drift", "scoring", "live")
+JOB_MODULES = ("customers", "analytics", "quality", "reports", "models", "segments", "lifetime", "ingest", "drift", "scoring", "live", "retraining")
 
 
 def find_job(name: str) -> Callable:

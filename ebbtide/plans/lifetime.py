@@ -76,8 +76,7 @@ def probabilistic_clv(spark: SparkSession, data_dir: str, cutoff=DEFAULT_DATE,
     ep = expected_purchases(spark, data_dir, cutoff, horizon_days)
     eov = expected_order_value(spark, data_dir, cutoff)
     value = ep.join(eov, "customer_id").select(
-        "customer_id", F.coalesce(F.col("expected_purchases") * F.col("expected_order_value"), F.lit(0.0))
-        .alias("predicted_clv"))
+        "customer_id", (F.col("expected_purchases") * F.col("expected_order_value")).alias("value"), F.lit(True).alias("bought"))
+    # An order value that the fit leaves undefined stays unknown; only customers without a summary are worth 0.
     return pop.join(value, "customer_id", "left").select(
-        "customer_id", F.greatest(F.coalesce("predicted_clv", F.lit(0.0)), F.lit(0.0)).alias("predicted_clv"),
-        "future_clv")
+        "customer_id", F.when(F.col("bought"), F.col("value")).otherwise(F.lit(0.0)).alias("predicted_clv"), "future_clv")

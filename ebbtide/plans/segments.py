@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.time import parse_cutoff
@@ -160,3 +161,31 @@ def segmentation_run(spark: SparkSession, data_dir: str, as_of=DEFAULT_DATE, k:
     out = materialize(out)
     out.write.mode("overwrite").parquet(data_store(spark, data_dir).path("customer_segments"))
     return out
+
+
+MIGRATION_DATES = ("2025-03-31", "2025-06-30", "2025-09-30", "2025-12-31", "2026-03-31", "2026-06-30")
+
+
+def segment_migration(spark: SparkSession, data_dir: str, dates: Sequence[str] = MIGRATION_DATES, defined_at: str = DEFAULT_DATE,
+                      k: int = 4) -> DataFrame:
+    """Each customer's segment at every date, with the one before; segments are those of one date throughout.
+
+    Medians, scales, cluster centres and names are fitted to the customers signed up by ``defined_at``, one of the dates, and
+    applied unchanged at all of them. How many customers moved between which segments is stored as ``segment_moves``.
+    """
+    t = Tables(spark, data_dir)
+    known = feat.feature_matrix(t.customers, t.purchases, t.products, t.support_tickets, list(dates), keep_cutoff=True).where("tenure_days >= 0")
+    features = materialize(known.select("customer_id", F.to_date(feat.CUTOFF).alias("as_of"), *sg.CLUSTER_FEATURES))
+    reference = features.where(F.col("as_of") == F.lit(defined_at).cast("date"))
+    encoder = FeatureEncoder(numericCols=list(sg.CLUSTER_FEATURES)).fit(reference)
+    model, _ = sg.best_kmeans(materialize(encoder.transform(reference)), k)
+    labelled = materialize(model.transform(encoder.transform(features)).withColumn("cluster", F.col("cluster").cast("string")).drop("features"))
+    profile = labelled.where(F.col("as_of") == F.lit(defined_at).cast("date")).groupBy("cluster").agg(
+        F.avg("recency_days").alias("mean_recency_days"), F.avg("tenure_days").alias("mean_tenure_days"))
+    # One row per cluster: k rows.
+    named = labelled.join(F.broadcast(_names_for(profile, "cluster")), "cluster")
+    history = Window.partitionBy("customer_id").orderBy("as_of")
+    out = materialize(named.select("as_of", "customer_id", F.col("name").alias("segment"), F.lag("name").over(history).alias("previous_segment")))
+    (out.groupBy("as_of", "previous_segment", "segment").agg(F.count("*").alias("customers"))
+     .write.mode("overwrite").parquet(data_store(spark, data_dir).path("segment_moves")))
+    return out
