@@ -20,21 +20,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.session import configured_checkpoint_dir
+from ebbtide.session import configured_checkpoint_dir, materialize
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def ordered_positions(df: DataFrame, order_by: Sequence[Column | str],
                       group_by: Sequence[str] = (), name: str = "position",
                       num_partitions: int | None = None) -> DataFrame:
@@ -97,32 +89,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
     Nulls are skipped. Returns one row per group and probability:
     ``group..., prob, quantile``. Groups without values are absent.
+
+    Rows are counted per value before anything is sorted, so equal values are one row however many there are. The values
+    are range-partitioned; totals per range show which ranges hold the wanted positions, and only those are looked into.
     """
-    vals = df.select(*group_by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = ordered_positions(vals, ["_v"], group_by, name="_pos", num_partitions=num_partitions)
-    sizes = vals.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
-    prob_arr = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (
-        sizes.select(*group_by, "_n", F.explode(prob_arr).alias("prob"))
-        .withColumn("_h", F.col("prob") * (F.col("_n") - 1).cast("double"))
-        .withColumn("_lo", F.floor("_h").cast("long") + 1)
-        .withColumn("_hi", F.ceil("_h").cast("long") + 1)
-        .withColumn("_frac", F.col("_h") - F.floor("_h"))
-    )
-    needed = (targets.select(*group_by, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct())
-    picked = ranked.join(needed, [*group_by, "_pos"], "left_semi") if not group_by else (
-        ranked.alias("r").join(needed.alias("n"),
-                               _null_safe_on(ranked, needed, group_by) & (ranked["_pos"] == needed["_pos"]),
-                               "left_semi"))
-    lo = picked.select(*[F.col(g).alias(f"_lo_{g}") for g in group_by],
-                       F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_v_lo"))
-    hi = picked.select(*[F.col(g).alias(f"_hi_{g}") for g in group_by],
-                       F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_v_hi"))
-    cond_lo = targets["_lo"] == lo["_lo_pos"]
-    cond_hi = targets["_hi"] == hi["_hi_pos"]
-    for g in group_by:
-        cond_lo = cond_lo & targets[g].eqNullSafe(lo[f"_lo_{g}"])
-        cond_hi = cond_hi & targets[g].eqNullSafe(hi[f"_hi_{g}"])
-    joined = targets.join(lo, cond_lo).join(hi, cond_hi)
-    q = F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))
-    return joined.select(*[targets[g] for g in group_by], targets["prob"], q.alias("quantile"))
+    group = F.struct(*group_by) if group_by else F.lit(True)
+    counts = (df.select(group.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy("_g", "_v").agg(F.count("*").alias("_rows")))
+    ranged = counts.repartitionByRange(num_partitions, "_g", "_v") if num_partitions else counts.repartitionByRange("_g", "_v")
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+    in_group = Window.partitionBy("_g")
+    before = in_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_g", "_range").agg(F.sum("_rows").alias("_held")).select(
+        "_g", "_range", "_held", F.coalesce(F.sum("_held").over(before), F.lit(0)).alias("_before"), F.sum("_held").over(in_group).alias("_n"))
+    at = F.col("prob") * (F.col("_n") - 1).cast("double")
+    wanted = (ranges.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .select("_g", "_range", "_held", "_before", "prob", (at - F.floor(at)).alias("_part"),
+                      F.posexplode(F.array(F.floor(at) + 1, F.ceil(at) + 1)).alias("_upper", "_position"))
+              .where("_position > _before and _position <= _before + _held"))
+
+    running = Window.partitionBy("_g", "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looked_into = (ranged.join(wanted.select("_g", "_range").distinct(), ["_g", "_range"], "left_semi")
+                   .withColumn("_reach", F.sum("_rows").over(running)))
+    found = looked_into.join(wanted, ["_g", "_range"]).where(
+        "_position <= _before + _reach and _position > _before + _reach - _rows")
+    pick = lambda upper: F.max(F.when(F.col("_upper") == upper, F.col("_v")))
+    both = found.groupBy("_g", "prob").agg(pick(0).alias("_low"), pick(1).alias("_high"), F.first("_part").alias("_part"))
+    return both.select(*[F.col("_g")[g].alias(g) for g in group_by], "prob",
+                       (F.col("_low") + F.col("_part") * (F.col("_high") - F.col("_low"))).alias("quantile"))

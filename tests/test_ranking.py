@@ -48,3 +48,20 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
     assert got[("y", 0.5)] == 3.0
+
+
+def test_equal_values_are_one_row_before_they_are_sorted(spark):
+    """Nine tenths of the values are 0; groups may be null."""
+    rng = np.random.default_rng(4)
+    values = np.where(rng.random(5000) < 0.9, 0.0, rng.integers(-40, 60, 5000))
+    groups = rng.choice(["a", "b", None], 5000)
+    rows = [(None if g is None else str(g), float(v)) for g, v in zip(groups, values)]
+    probs = [0.0, 0.03, 0.5, 0.93, 0.955, 1.0]
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "v", probs, ["g"], num_partitions=6)
+    got = {(r["g"], r["prob"]): r["quantile"] for r in found.collect()}
+    assert len(got) == 18
+    for (g, p), q in got.items():
+        assert q == pytest.approx(float(np.quantile([v for h, v in rows if h == g], p)), abs=1e-12)
+    ranged = spark.createDataFrame(rows, "g string, v double")
+    assert exact_quantiles(ranged, "v", [0.5]).first()["quantile"] == 0.0
+    assert exact_quantiles(ranged.limit(0), "v", [0.5]).collect() == []
