@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from ebbtide.llm.storage import prepare_workers
 from ebbtide.llm.words import Words, text_words
 
 _PROBES = "part int, own long, docs binary, counts binary, prints binary, marks binary"
-_HITS = "doc_id long, part int, prints binary"
+_PROBE_SCHEMA = pa.schema([("part", pa.int32()), ("own", pa.int64()), *((name, pa.binary()) for name in ("docs", "counts", "prints", "marks"))])
+_KEPT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
+_HITS = "bucket int, part int, docs binary, counts binary, prints binary"
 
 
 def _pack(values: np.ndarray) -> pa.Array:
@@ -51,10 +54,19 @@ def _dealt(prints: np.ndarray, docs: np.ndarray, marks: np.ndarray, parts: int,
             "counts": _pack(np.diff(new, append=b - a).astype(np.uint32)), "prints": _pack(prints[a:b]), "marks": _pack(marks[a:b])})
 
 
-def _repeated(blocks_only: bool, kind: type):
-    """Of one hash range, the fingerprints that occur at least twice, given back to each document that has them.
+def _by_document(docs: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents in order, how many fingerprints each has, and these fingerprints."""
+    order = np.argsort(docs, kind="stable")
+    docs, prints = docs[order], prints[order]
+    new = np.flatnonzero(np.diff(docs, prepend=docs[0] ^ 1)) if len(docs) else np.zeros(0, np.int64)
+    return docs[new], np.diff(new, append=len(docs)).astype(np.uint32), prints
 
-    With ``blocks_only`` one of the occurrences must be a reference block.
+
+def _repeated(blocks_only: bool, kind: type, buckets: int):
+    """Of one hash range, the fingerprints that occur at least twice, given back to the documents that have them.
+
+    There is one row for each of ``buckets`` buckets of documents, so the number of rows depends on neither documents nor
+    hits. With ``blocks_only`` one of the occurrences must be a reference block.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -69,30 +81,44 @@ def _repeated(blocks_only: bool, kind: type):
         hit = np.zeros(len(prints), dtype=bool)
         hit[order] = np.repeat(found, count)
         docs, prints = docs[hit], prints[hit]
-        order = np.argsort(docs, kind="stable")
-        docs, prints = docs[order], prints[order]
-        new = np.flatnonzero(np.diff(docs, prepend=-1)) if len(docs) else np.zeros(0, np.int64)
-        ends = np.append(new[1:], len(docs))
-        return pa.table({"doc_id": pa.array(docs[new], pa.int64()), "part": pa.array([int(table.column("part")[0].as_py())] * len(new), pa.int32()),
-                         "prints": pa.array([prints[a:b].tobytes() for a, b in zip(new, ends)], pa.binary())})
+        bucket = docs % buckets
+        rows = []
+        for n in np.unique(bucket):
+            own = bucket == n
+            rows.append((n, *(x.tobytes() for x in _by_document(docs[own], prints[own]))))
+        columns = list(zip(*rows)) if rows else [()] * 4
+        return pa.table({"bucket": pa.array(columns[0], pa.int32()), "part": pa.array([table.column("part")[0].as_py()] * len(rows), pa.int32()),
+                         **{name: pa.array(column, pa.binary()) for name, column in zip(("docs", "counts", "prints"), columns[1:])}})
 
     return run
 
 
-def _hit_windows(words: Words, length: int, hits: list[list[dict] | None], parts: int, kind: type) -> np.ndarray:
-    """Starts of the windows whose fingerprints are among the hits of their document."""
-    starts, prints = words.windows(length)
-    bounds = np.searchsorted(starts, words.first)
-    full = lambda part, low: (np.uint64(part) << np.uint64(32)) | low.astype(np.uint64) if kind is np.uint32 else low
-    out = []
-    for i, own in enumerate(hits):
-        if own:
-            a, b = bounds[i], bounds[i + 1]
-            named = prints[a:b]
-            if kind is np.uint32:
-                named = (_part(named, parts).astype(np.uint64) << np.uint64(32)) | (named & np.uint64(0xFFFFFFFF))
-            out.append(starts[a:b][np.isin(named, np.concatenate([full(h["part"], np.frombuffer(h["prints"], kind)) for h in own]))])
-    return np.concatenate(out) if out else np.zeros(0, np.int64)
+class _Hits:
+    """Fingerprints found to be repeated, for each document of a bucket."""
+
+    def __init__(self, table: pa.Table, kind: type):
+        docs, prints = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for row in table.to_pylist():
+            own = np.frombuffer(row["prints"], kind).astype(np.uint64)
+            docs.append(np.repeat(np.frombuffer(row["docs"], np.int64), np.frombuffer(row["counts"], np.uint32)))
+            prints.append(own | (np.uint64(row["part"]) << np.uint64(32)) if kind is np.uint32 else own)
+        self.kind = kind
+        self.docs, counts, self.prints = _by_document(np.concatenate(docs), np.concatenate(prints))
+        self.bounds = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+
+    def windows(self, words: Words, length: int, docs: np.ndarray, parts: int) -> np.ndarray:
+        """Starts of the windows whose fingerprints are among the hits of their document."""
+        starts, prints = words.windows(length)
+        if self.kind is np.uint32:
+            prints = (_part(prints, parts).astype(np.uint64) << np.uint64(32)) | (prints & np.uint64(0xFFFFFFFF))
+        bounds = np.searchsorted(starts, words.first)
+        at = np.searchsorted(self.docs, docs)
+        out = [np.zeros(0, np.int64)]
+        for i, doc in enumerate(docs):
+            if at[i] < len(self.docs) and self.docs[at[i]] == doc:
+                a, b = bounds[i], bounds[i + 1]
+                out.append(starts[a:b][np.isin(prints[a:b], self.prints[self.bounds[at[i]]:self.bounds[at[i] + 1]])])
+        return np.concatenate(out)
 
 
 def _covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -115,40 +141,47 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
 
     Fingerprints travel in packed arrays, one for each hash range and run of texts, where a passage counts once for each
     document. A null or blank text has no words and an empty ``kept_text``. Rows that repeat an id count as different
-    places. Rows with a null id stay out. Other columns are not read.
+    places, and so do rows with a null id. Ids are whole numbers. Other columns are not read.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     block = (window + 1) // 2
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
+    doc_id = F.col(id_column).cast("long")
+    # A document without an id is known by its text.
+    texts = (docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.xxhash64(text_column)).alias("place"), F.col(text_column).alias("text"))
+             .withColumn("bucket", F.pmod("place", F.lit(parts)).cast("int")))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            places = batch.column(0).to_numpy()
             for row, _, words in text_words(batch.column(1), chunk_bytes=8 << 20):
                 starts, prints = words.windows(block)
                 owner = np.searchsorted(words.first, starts, "right") - 1
                 marks = ((starts - words.first[owner]) % block == 0).astype(np.uint8)
-                yield from _dealt(prints, ids[row + owner], marks, parts, int(ids[row]), np.uint32)
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, hits = batch.column(0).to_numpy(), batch.column(2).to_pylist()
-            for row, end, words in text_words(batch.column(1), chunk_bytes=8 << 20):
-                anchors = _hit_windows(words, block, hits[row:end], parts, np.uint32)
+                yield from _dealt(prints, places[row + owner], marks, parts, int(places[row]), np.uint32)
+
+    def extend(texts: pa.Table, found: pa.Table) -> pa.Table:
+        hits, out = _Hits(found, np.uint32), []
+        texts = texts.filter(pc.is_in(texts.column("place"), pa.array(hits.docs))).combine_chunks()
+        for batch in texts.to_batches():
+            places = batch.column("place").to_numpy()
+            for row, end, words in text_words(batch.column("text"), chunk_bytes=8 << 20):
+                anchors = hits.windows(words, block, places[row:end], parts)
                 near = _covered(np.maximum(anchors - window + block, 0), window - block + 1, len(words.hashes) + window)
                 starts, prints = words.windows(window)
                 wanted = near[starts]
                 starts, prints = starts[wanted], prints[wanted]
                 owner = np.searchsorted(words.first, starts, "right") - 1
-                yield from _dealt(prints, ids[row + owner], np.zeros(len(prints), np.uint8), parts, int(ids[row]), np.uint64)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = batch.column(2).to_pylist()
-            for row, end, words in text_words(batch.column(1)):
-                gone = _covered(_hit_windows(words, window, hits[row:end], parts, np.uint64), window, len(words.hashes))
+                out += _dealt(prints, places[row + owner], np.zeros(len(prints), np.uint8), parts, int(places[row]), np.uint64)
+        return pa.Table.from_batches(out, _PROBE_SCHEMA)
+
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        hits, out = _Hits(found, np.uint64), []
+        for batch in texts.combine_chunks().to_batches():
+            places = batch.column("place").to_numpy()
+            for row, end, words in text_words(batch.column("text")):
+                gone = _covered(hits.windows(words, window, places[row:end], parts), window, len(words.hashes))
                 removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
                 kept = []
                 for a, b in zip(words.first[:-1], words.first[1:]):
@@ -158,18 +191,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
                     at = words.starts[stay[np.concatenate([[0], split + 1])]] if len(stay) else ()
                     to = words.ends[stay[np.concatenate([split, [len(stay) - 1]])]] if len(stay) else ()
                     kept.append(b" ".join([words.data[x:y].tobytes() for x, y in zip(at, to)]))
-                yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(row, end - row), "n_words": pa.array(np.diff(words.first), pa.int64()),
-                    "n_removed": pa.array(np.diff(removed), pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())})
-
-    def with_hits(probes: DataFrame, blocks_only: bool, kind: type) -> DataFrame:
-        hits = (probes.groupBy("part").applyInArrow(_repeated(blocks_only, kind), _HITS)
-                .groupBy("doc_id").agg(F.collect_list(F.struct("part", "prints")).alias("hits")))
-        return texts.join(hits, "doc_id", "left")
-
-    anchored = with_hits(texts.mapInArrow(probe, _PROBES), True, np.uint32).where("hits is not null")
-    return with_hits(anchored.mapInArrow(extend, _PROBES), False, np.uint64).mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept_text string")
+                out.append(pa.record_batch({
+                    "doc_id": batch.column("doc_id").slice(row, end - row), "n_words": pa.array(np.diff(words.first), pa.int64()),
+                    "n_removed": pa.array(np.diff(removed), pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string())}))
+        return pa.Table.from_batches(out, _KEPT_SCHEMA)
+
+    def with_hits(probes: DataFrame, blocks_only: bool, kind: type, use, schema: str) -> DataFrame:
+        """Texts and hits meet by buckets of documents, a few megabytes of text at a time."""
+        hits = probes.groupBy("part").applyInArrow(_repeated(blocks_only, kind, parts), _HITS)
+        return texts.groupBy("bucket").cogroup(hits.groupBy("bucket")).applyInArrow(use, schema)
+
+    anchored = with_hits(texts.select("place", "text").mapInArrow(probe, _PROBES), True, np.uint32, extend, _PROBES)
+    return with_hits(anchored, False, np.uint64, cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -99,6 +99,14 @@ def test_repeated_passages_match_counts_of_all_windows(spark, texts):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
 
 
+def test_documents_without_an_id_hold_passages_too(spark):
+    same, other = "a b c d e f g", "h i j k l m n"
+    docs = spark.createDataFrame([(1, same), (None, same + " x"), (2, other), (None, None), (None, other), (-3, "y z")], "doc_id long, text string")
+    found = substrings.remove_repeated_passages(docs, 5).collect()
+    assert sorted((r.doc_id or 0, r.n_removed, r.kept_text) for r in found) == [
+        (-3, 0, "y z"), (0, 0, ""), (0, 7, ""), (0, 7, "x"), (1, 7, ""), (2, 7, "")]
+
+
 def test_quality_signals_match_plain_counts(spark, texts):
     def plain(text):
         own, text = words(text), text or ""
