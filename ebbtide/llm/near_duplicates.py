@@ -19,6 +19,7 @@ from ebbtide.llm.words import mix
 #: Sets in a block; a task compares the sets of one or two blocks.
 BLOCK_SETS = 256
 _SHINGLES_AT_ONCE = 4096
+_NO_ID = 1 << 62
 
 
 def _long_array(values: np.ndarray) -> pa.Array:
@@ -46,37 +47,70 @@ def _frequent_cells(texts: DataFrame, shingle: int, percent: int) -> np.ndarray:
     return classes
 
 
-def _sketches(shingle: int, percent: int, frequency: Broadcast):
-    """Per document its set size, the set's fingerprint, and the join keys where the set is new to this task."""
+def _set_ids(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A fingerprint of each set; equal sets have equal ones."""
+    filled = np.flatnonzero(sizes)
+    ids = np.zeros(len(sizes), np.uint64)
+    if len(filled):
+        ids[filled] = np.bitwise_xor.reduceat(hashes, (np.cumsum(sizes) - sizes)[filled])
+    return mix(ids + sizes.astype(np.uint64))
+
+
+def _named_sets(shingle: int):
+    """Per document its set's size and fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for row, sizes, hashes in shingle_sets(batch.column(1), shingle):
-                ends = np.cumsum(sizes)
-                filled = np.flatnonzero(sizes)
-                ids = np.zeros(len(sizes), np.uint64)
-                if len(filled):
-                    ids[filled] = np.bitwise_xor.reduceat(hashes, (ends - sizes)[filled])
-                ids = mix(ids + sizes.astype(np.uint64))
+                yield pa.record_batch({"doc_id": batch.column(0).slice(row, len(sizes)), "n_shingles": pa.array(sizes.astype(np.int64)),
+                                       "set_id": _long_array(_set_ids(sizes, hashes))})
+
+    return run
+
+
+def _dealt_keys(shingle: int, percent: int, frequency: Broadcast, parts: int):
+    """One row for each hash range and run of texts: the sets with a join key in that range, and the keys of each.
+
+    The range is the upper part of a key, so 48 bits of it are enough to tell keys apart there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sizes, hashes in shingle_sets(batch.column(0), shingle):
+                ids = _set_ids(sizes, hashes)
                 owners, keys = sketch_keys(sizes, hashes, percent, frequency.value)
-                fresh = np.zeros(len(sizes), dtype=bool)
-                for i in filled:
-                    if (s := int(ids[i])) not in seen:
-                        seen.add(s)
-                        fresh[i] = True
-                order = np.argsort(owners, kind="stable")
-                order = order[fresh[owners[order]]]
-                bounds = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
-                yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(row, len(sizes)),
-                    "n_shingles": pa.array(sizes.astype(np.int64)),
-                    "set_id": _long_array(ids),
-                    "keys": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), _long_array(keys[order]))})
+                # Of equal sets one is enough.
+                _, kept = np.unique(ids, return_index=True)
+                own = np.isin(owners, kept)
+                owners, keys = owners[own], keys[own]
+                part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                order = np.lexsort((owners, part))
+                owners, keys = owners[order], keys[order]
+                bounds = np.searchsorted(part[order], np.arange(parts + 1))
+                for p in np.flatnonzero(np.diff(bounds)):
+                    a, b = bounds[p], bounds[p + 1]
+                    new = np.flatnonzero(np.diff(owners[a:b], prepend=-1))
+                    cells = {"sets": ids[owners[a:b][new]], "counts": np.diff(new, append=b - a).astype(np.uint32),
+                             "low": keys[a:b].astype(np.uint32), "high": (keys[a:b] >> np.uint64(32)).astype(np.uint16)}
+                    yield pa.record_batch({"part": pa.array([p], pa.int32()), **{n: pa.array([v.tobytes()], pa.binary()) for n, v in cells.items()}})
 
     return run
 
 
+def _meeting_sets(table: pa.Table) -> pa.Table:
+    """Of one hash range, each set beside the least set that shares a key with it."""
+    column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
+    sets = np.repeat(column("sets", np.int64), column("counts", np.uint32))
+    keys = column("low", np.uint32).astype(np.uint64) | (column("high", np.uint16).astype(np.uint64) << np.uint64(32))
+    order = np.lexsort((sets, keys))
+    sets, keys = sets[order], keys[order]
+    heads = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ np.uint64(1)))
+    first = np.repeat(sets[heads], np.diff(heads, append=len(keys)))
+    other = sets != first
+    pairs = np.unique(np.stack([sets[other], first[other]], axis=1), axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _shingle_arrays(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,21 +192,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
        set, is compared exactly on the shingles. Sets that this leaves outside the group's largest component are then
        compared with all sets of the group; two sets that are connected already need no further look.
 
-    Equal sets are one node throughout. A null or blank text has an empty set and is linked with nothing. Rows with
-    a null id are left out; rows that repeat an id come out as often. Other columns are not read.
+    Equal sets are one node throughout. A null or blank text has an empty set and is linked with nothing. Ids are whole
+    numbers below 2**62, or null; rows with a null id are compared as well, and a group of them alone has a null component.
+    Rows that repeat an id come out as often. Other columns are not read.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
+    own_id = F.col(id_column).cast("long")
+    # A document without an id is known by its text, under a number above all ids.
+    unnamed = F.xxhash64(text_column).bitwiseAND(_NO_ID - 1) + F.lit(_NO_ID)
+    texts = docs.select(F.coalesce(own_id, unnamed).alias("doc_id"), F.col(text_column).alias("text"))
     frequency = spark.sparkContext.broadcast(_frequent_cells(texts, shingle, percent))
-    sketched = stored(texts.mapInArrow(
-        _sketches(shingle, percent, frequency), "doc_id long, n_shingles long, set_id long, keys array<long>"))
-
-    # With the conditions that the join would add, both uses below are the same plan and share one shuffle.
-    keyed = sketched.select("set_id", F.explode("keys").alias("key")).where("key is not null and set_id is not null").repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    sketched = stored(texts.mapInArrow(_named_sets(shingle), "doc_id long, n_shingles long, set_id long"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     candidates = connected_components(
-        keyed.join(shared, "key").where("set_id > first").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+        texts.select("text").mapInArrow(_dealt_keys(shingle, percent, frequency, parts), "part int, sets binary, counts binary, low binary, high binary")
+        .groupBy("part").applyInArrow(_meeting_sets, "a long, b long"))
 
     sets = sketched.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"))
     members = stored(candidates.withColumnRenamed("node", "set_id").join(sets, "set_id").select("component", "node"))
@@ -198,7 +233,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     nodes = (sets.join(components, "node", "left")
              .select("set_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
     return (sketched.select("doc_id", "n_shingles", "set_id").join(nodes, ["set_id", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .withColumns({name: F.when(F.col(name) < _NO_ID, F.col(name)) for name in ("doc_id", "component_id")}))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -64,6 +64,12 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block):
     assert len(set(label)) < len(texts) - 20
 
 
+def test_documents_without_an_id_have_groups_too(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f g"), (5, "a b c d e f g"), (None, "other words"), (None, "other words"), (7, None)], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found) == [(0, 1, 0), (0, 1, 0), (0, 3, 5), (5, 3, 5), (7, 0, 7)]
+
+
 def test_one_of_each_group_stays(spark):
     docs = corpus(spark, ["a b c d e f g"] * 3 + ["other words here", None, None]).union(corpus(spark, ["a b c d e f g"]))
     kept = near_duplicates.keep_one_of_each_group(docs)
