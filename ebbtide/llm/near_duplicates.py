@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.components import connected_components
 from ebbtide.llm.membership import with_likely
-from ebbtide.llm.sketches import FREQUENCY_BITS, add_frequencies, shingle_sets, sketch_keys
+from ebbtide.llm.sketches import FREQUENCY_BITS, add_frequencies, bit_sketches, close_components, shingle_sets, sketch_keys
 from ebbtide.llm.storage import prepare_workers, stored
 from ebbtide.llm.words import mix
 
 #: Sets in a block; a task compares the sets of one or two blocks.
 BLOCK_SETS = 256
+#: Sets of one meeting whose sketches a task compares with each other, or with as many more.
+MEETING_SETS = 1024
 _SHINGLES_AT_ONCE = 4096
 _NO_ID = 1 << 62
 
@@ -56,14 +58,14 @@ def _set_ids(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(ids + sizes.astype(np.uint64))
 
 
-def _named_sets(shingle: int):
-    """Per document its set's size and fingerprint."""
+def _named_sets(shingle: int, percent: int):
+    """Per document its set's size, fingerprint and bit sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sizes, hashes in shingle_sets(batch.column(1), shingle):
                 yield pa.record_batch({"doc_id": batch.column(0).slice(row, len(sizes)), "n_shingles": pa.array(sizes.astype(np.int64)),
-                                       "set_id": _long_array(_set_ids(sizes, hashes))})
+                                       "set_id": _long_array(_set_ids(sizes, hashes)), "bits": bit_sketches(sizes, hashes, percent)})
 
     return run
 
@@ -98,17 +100,57 @@ def _dealt_keys(shingle: int, percent: int, frequency: Broadcast, parts: int):
 
 
 def _meeting_sets(table: pa.Table) -> pa.Table:
-    """Of one hash range, each set beside the least set that shares a key with it."""
+    """Of one hash range, the sets that share a key: a row for each of them, once for keys that the same sets share."""
     column = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
-    sets = np.repeat(column("sets", np.int64), column("counts", np.uint32))
+    sets = np.repeat(column("sets", np.uint64), column("counts", np.uint32))
     keys = column("low", np.uint32).astype(np.uint64) | (column("high", np.uint16).astype(np.uint64) << np.uint64(32))
     order = np.lexsort((sets, keys))
     sets, keys = sets[order], keys[order]
-    heads = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ np.uint64(1)))
-    first = np.repeat(sets[heads], np.diff(heads, append=len(keys)))
-    other = sets != first
-    pairs = np.unique(np.stack([sets[other], first[other]], axis=1), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))
+    sets, keys = sets[new], keys[new]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(heads, append=len(keys))
+    names = mix(np.bitwise_xor.reduceat(mix(sets), heads) + sizes.astype(np.uint64))
+    shared = np.flatnonzero(sizes > 1)
+    shared = shared[np.unique(names[shared], return_index=True)[1]]
+    sizes = sizes[shared]
+    at = np.repeat(heads[shared] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return pa.table({"meeting": _long_array(np.repeat(names[shared], sizes)), "set_id": _long_array(sets[at]),
+                     "size": pa.array(np.repeat(sizes, sizes).astype(np.int64))})
+
+
+def _close_sets(percent: int):
+    """Of some meetings, each set beside the least one that it is joined to by sketches close enough for a link."""
+
+    def run(table: pa.Table) -> pa.Table:
+        column = lambda name: table.column(name).to_numpy()
+        order = np.lexsort((column("high"), column("low"), column("meeting")))
+        meeting = np.stack([column(name)[order] for name in ("meeting", "low", "high")])
+        ids, first, node = np.unique(column("set_id")[order], return_index=True, return_inverse=True)
+        sketches = table.column("bits").take(pa.array(order[first])).to_pylist()
+        starts = np.flatnonzero(np.append(True, (meeting[:, 1:] != meeting[:, :-1]).any(axis=0)))
+        root = close_components(column("n_shingles")[order][first], sketches, node, starts, percent)
+        other = root != np.arange(len(root))
+        return pa.table({"a": ids[other], "b": ids[root[other]]})
+
+    return run
+
+
+def _candidate_links(meetings: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """(a, b) fingerprints of sets that meet in a key and whose bit sketches don't rule out a link.
+
+    Sketches are compared within a meeting. One of more than ``MEETING_SETS`` sets is cut into blocks, and every two
+    blocks go to a task of their own; small meetings share tasks.
+    """
+    tasks = 4 * int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketches = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    blocks = F.ceil(F.col("size") / MEETING_SETS).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    return (meetings.repartition("set_id").dropDuplicates(["set_id", "meeting"]).join(sketches, "set_id")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("meeting", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "n_shingles", "bits")
+            .groupBy(F.pmod(F.xxhash64("meeting", "low", "high"), F.lit(tasks)).alias("task"))
+            .applyInArrow(_close_sets(percent), "a long, b long"))
 
 
 def _shingle_arrays(shingle: int):
@@ -188,7 +230,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     1. Every set gets a parity sketch whose Hamming distance is a lower bound of the symmetric difference. Within a
        size band linked sets must have an equal cell among a known number of cells; those cells, rare contents first,
        are the join keys.
-    2. Sets that share keys form candidate groups. A group is cut into blocks, and each block, with the group's first
+    2. Sets that share a key compare their bit sketches, a parity bit for each of some hash values, whose Hamming
+       distance is a lower bound as well. Unlike texts that quote the same passage part here.
+    3. The pairs left form candidate groups. A group is cut into blocks, and each block, with the group's first
        set, is compared exactly on the shingles. Sets that this leaves outside the group's largest component are then
        compared with all sets of the group; two sets that are connected already need no further look.
 
@@ -203,11 +247,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     unnamed = F.xxhash64(text_column).bitwiseAND(_NO_ID - 1) + F.lit(_NO_ID)
     texts = docs.select(F.coalesce(own_id, unnamed).alias("doc_id"), F.col(text_column).alias("text"))
     frequency = spark.sparkContext.broadcast(_frequent_cells(texts, shingle, percent))
-    sketched = stored(texts.mapInArrow(_named_sets(shingle), "doc_id long, n_shingles long, set_id long"))
+    sketched = stored(texts.mapInArrow(_named_sets(shingle, percent), "doc_id long, n_shingles long, set_id long, bits binary"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    candidates = connected_components(
-        texts.select("text").mapInArrow(_dealt_keys(shingle, percent, frequency, parts), "part int, sets binary, counts binary, low binary, high binary")
-        .groupBy("part").applyInArrow(_meeting_sets, "a long, b long"))
+    meetings = (texts.select("text").mapInArrow(_dealt_keys(shingle, percent, frequency, parts), "part int, sets binary, counts binary, low binary, high binary")
+                .groupBy("part").applyInArrow(_meeting_sets, "meeting long, set_id long, size long"))
+    candidates = connected_components(_candidate_links(meetings, sketched, percent))
 
     sets = sketched.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"))
     members = stored(candidates.withColumnRenamed("node", "set_id").join(sets, "set_id").select("component", "node"))

@@ -114,3 +114,83 @@ def sketch_keys(sizes: np.ndarray, hashes: np.ndarray, percent: int, frequency:
         owners.append(sets[owner[chosen]])
         keys.append(key[order[chosen]])
     return np.concatenate(owners), np.concatenate(keys)
+
+
+def bit_sketches(sizes: np.ndarray, hashes: np.ndarray, percent: int) -> pa.Array:
+    """For each set a row of parity bits: a shingle flips the bit that the low part of its hash names.
+
+    The bits are a power of two, at least 64 and over twice the distance that unlike sets must exceed, so that chance
+    hardly brings unlike sets close. A longer sketch folds to a shorter one by XOR of its halves.
+    """
+    wanted = np.maximum(64, 8 * sizes * (100 - percent) // (100 + percent))
+    length = np.int64(1) << np.ceil(np.log2(wanted)).astype(np.int64)
+    ends = np.cumsum(length)
+    at = np.repeat(ends - length, sizes) + (hashes & np.repeat(length - 1, sizes).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(at, minlength=length.sum()) & 1).astype(np.uint8), bitorder="little")
+    offsets = np.append(0, ends // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(bits.tobytes())])
+
+
+def _folded(sketches: list[bytes], length: int) -> np.ndarray:
+    """Sketches of ``length`` or more bytes as rows of ``length`` bytes."""
+    rows = np.empty((len(sketches), length // 8), np.uint64)
+    held = np.array([len(s) for s in sketches])
+    for size in np.unique(held):
+        of_size = np.flatnonzero(held == size)
+        bits = np.frombuffer(b"".join([sketches[i] for i in of_size]), np.uint64).reshape(len(of_size), -1, length // 8)
+        rows[of_size] = np.bitwise_xor.reduce(bits, axis=1)
+    return rows
+
+
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Components after pairs ``a``, ``b`` are joined; ``root`` names the least member of each."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _meeting_pairs(node: np.ndarray, starts: np.ndarray, at_once: int = 1 << 19):
+    """All pairs of members within each meeting, some at a time; meetings of one size are taken together."""
+    sizes = np.diff(starts, append=len(node))
+    for size in np.unique(sizes[sizes > 1]):
+        of_size = starts[sizes == size]
+        for gap in range(1, size):
+            # Member i beside member i + gap.
+            step = max(1, at_once // (size - gap))
+            for low in range(0, len(of_size), step):
+                left = (of_size[low:low + step, None] + np.arange(size - gap)).ravel()
+                yield node[left], node[left + gap]
+
+
+def close_components(sizes: np.ndarray, sketches: list[bytes], node: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the least set that it is joined to by pairs that may be linked.
+
+    ``node`` holds the members of all meetings one after another, ``starts`` where each begins. A pair may be linked if
+    neither its sizes nor the Hamming distance of its sketches show a similarity below ``percent`` / 100.
+    """
+    root = np.arange(len(sizes))
+    lengths = np.array([len(s) for s in sketches])
+    tables = {}
+    for length in np.unique(lengths):
+        # Linked sets differ so little in size that the longer sketch has few foldings.
+        usable = np.flatnonzero((lengths >= length) & (lengths * percent <= 400 * length))
+        place = np.full(len(sizes), -1)
+        place[usable] = np.arange(len(usable))
+        tables[length] = place, _folded([sketches[i] for i in usable], int(length))
+    for a, b in _meeting_pairs(node, starts):
+        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        open_pairs = (root[a] != root[b]) & (100 * small >= percent * large)
+        a, b, total = a[open_pairs], b[open_pairs], (small + large)[open_pairs]
+        shorter = np.minimum(lengths[a], lengths[b])
+        for length in np.unique(shorter):
+            these = np.flatnonzero(shorter == length)
+            place, bits = tables[length]
+            distance = np.bitwise_count(bits[place[a[these]]] ^ bits[place[b[these]]]).sum(axis=1, dtype=np.int64)
+            near = these[distance * (100 + percent) <= total[these] * (100 - percent)]
+            root = _joined(root, a[near], b[near])
+    return root

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import bpe, membership, near_duplicates, packing, page_text, quality, revisits, secrets, sharding, similar_vectors, substrings
 from ebbtide.llm.components import connected_components
+from ebbtide.llm.sketches import bit_sketches, close_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, key int"
@@ -49,6 +50,7 @@ def texts():
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_SETS, 3])
 def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_duplicates, "MEETING_SETS", block)
     sets = []
     for text in texts:
         own = [w.lower() for w in words(text)]
@@ -64,6 +66,16 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, block):
     assert len(set(label)) < len(texts) - 20
 
 
+def test_bit_sketches_never_part_linked_sets():
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 1 << 63, 700, dtype=np.uint64)
+    sets = [np.unique(base[a:b]) for a, b in ((0, 560), (0, 700), (140, 700), (0, 40), (4, 40), (650, 700))]
+    sizes = np.array([len(s) for s in sets])
+    sketches = bit_sketches(sizes, np.concatenate(sets), 80).to_pylist()
+    root = close_components(sizes, sketches, np.arange(6), np.array([0]), 80)
+    assert root.tolist() == [0, 0, 0, 3, 3, 5]
+
+
 def test_documents_without_an_id_have_groups_too(spark):
     docs = spark.createDataFrame([(None, "a b c d e f g"), (5, "a b c d e f g"), (None, "other words"), (None, "other words"), (7, None)], "doc_id long, text string")
     found = near_duplicates.near_duplicate_groups(docs).collect()
