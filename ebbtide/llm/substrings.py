@@ -16,7 +16,7 @@ from ebbtide.llm.words import Words, text_words
 _PROBES = "part int, own long, docs binary, counts binary, prints binary, marks binary"
 _PROBE_SCHEMA = pa.schema([("part", pa.int32()), ("own", pa.int64()), *((name, pa.binary()) for name in ("docs", "counts", "prints", "marks"))])
 _KEPT_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
-_HITS = "bucket int, part int, docs binary, counts binary, prints binary"
+_HITS = "bucket int, part int, later boolean, docs binary, counts binary, prints binary"
 
 
 def _pack(values: np.ndarray) -> pa.Array:
@@ -62,11 +62,12 @@ def _by_document(docs: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.n
     return docs[new], np.diff(new, append=len(docs)).astype(np.uint32), prints
 
 
-def _repeated(blocks_only: bool, kind: type, buckets: int):
+def _repeated(blocks_only: bool, kind: type, buckets: int, keep_first: bool):
     """Of one hash range, the fingerprints that occur at least twice, given back to the documents that have them.
 
     There is one row for each of ``buckets`` buckets of documents, so the number of rows depends on neither documents nor
-    hits. With ``blocks_only`` one of the occurrences must be a reference block.
+    hits. With ``blocks_only`` one of the occurrences must be a reference block. With ``keep_first`` the document with the
+    least id gets those alone that it repeats itself, in rows marked ``later``: all but the first occurrence are meant.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -80,15 +81,20 @@ def _repeated(blocks_only: bool, kind: type, buckets: int):
         found = ((count > 1) | (either & 2 > 0)) & ((either & 1 > 0) | (not blocks_only))
         hit = np.zeros(len(prints), dtype=bool)
         hit[order] = np.repeat(found, count)
-        docs, prints = docs[hit], prints[hit]
+        later = np.zeros(len(prints), dtype=bool)
+        if keep_first:
+            later[order] = docs[order] == np.repeat(np.minimum.reduceat(docs[order], first), count)
+            hit &= ~later | (marks & 2 > 0)
+        docs, prints, later = docs[hit], prints[hit], later[hit]
         bucket = docs % buckets
         rows = []
-        for n in np.unique(bucket):
-            own = bucket == n
-            rows.append((n, *(x.tobytes() for x in _by_document(docs[own], prints[own]))))
-        columns = list(zip(*rows)) if rows else [()] * 4
+        for n, again in np.unique(np.stack([bucket, later]), axis=1).T:
+            own = (bucket == n) & (later == again)
+            rows.append((n, bool(again), *(x.tobytes() for x in _by_document(docs[own], prints[own]))))
+        columns = list(zip(*rows)) if rows else [()] * 5
         return pa.table({"bucket": pa.array(columns[0], pa.int32()), "part": pa.array([table.column("part")[0].as_py()] * len(rows), pa.int32()),
-                         **{name: pa.array(column, pa.binary()) for name, column in zip(("docs", "counts", "prints"), columns[1:])}})
+                         "later": pa.array(columns[1], pa.bool_()),
+                         **{name: pa.array(column, pa.binary()) for name, column in zip(("docs", "counts", "prints"), columns[2:])}})
 
     return run
 
@@ -106,8 +112,8 @@ class _Hits:
         self.docs, counts, self.prints = _by_document(np.concatenate(docs), np.concatenate(prints))
         self.bounds = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
-    def windows(self, words: Words, length: int, docs: np.ndarray, parts: int) -> np.ndarray:
-        """Starts of the windows whose fingerprints are among the hits of their document."""
+    def windows(self, words: Words, length: int, docs: np.ndarray, parts: int, later: bool = False) -> np.ndarray:
+        """Starts of the windows whose fingerprints are among the hits of their document; with ``later`` not the first of each."""
         starts, prints = words.windows(length)
         if self.kind is np.uint32:
             prints = (_part(prints, parts).astype(np.uint64) << np.uint64(32)) | (prints & np.uint64(0xFFFFFFFF))
@@ -117,7 +123,10 @@ class _Hits:
         for i, doc in enumerate(docs):
             if at[i] < len(self.docs) and self.docs[at[i]] == doc:
                 a, b = bounds[i], bounds[i + 1]
-                out.append(starts[a:b][np.isin(prints[a:b], self.prints[self.bounds[at[i]]:self.bounds[at[i] + 1]])])
+                found = np.flatnonzero(np.isin(prints[a:b], self.prints[self.bounds[at[i]]:self.bounds[at[i] + 1]]))
+                if later:
+                    found = np.delete(found, np.unique(prints[a:b][found], return_index=True)[1])
+                out.append(starts[a:b][found])
         return np.concatenate(out)
 
 
@@ -129,11 +138,13 @@ def _covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
     return np.cumsum(steps)[:n] > 0
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str = "doc_id", text_column: str = "text",
+                             keep_first: bool = False) -> DataFrame:
     """(doc_id, n_words, n_removed, kept_text) for every row of ``docs``.
 
     A word is removed when some ``window`` consecutive words that hold it also start at another place, in this or any
-    other document. ``kept_text`` holds the other words, joined by one space.
+    other document. With ``keep_first`` it must start earlier, in a document with a smaller id or before in the same
+    one, so that one copy of each passage stays. ``kept_text`` holds the other words, joined by one space.
 
     1. Every text is cut into non-overlapping reference blocks of half a window. All rolling windows of that length are
        probed against the blocks: any repeated passage of ``window`` words holds a whole block at one of its places.
@@ -177,11 +188,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
         return pa.Table.from_batches(out, _PROBE_SCHEMA)
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
-        hits, out = _Hits(found, np.uint64), []
+        hits, again = (_Hits(found.filter(pc.equal(found.column("later"), later)), np.uint64) for later in (False, True))
+        out = []
         for batch in texts.combine_chunks().to_batches():
             places = batch.column("place").to_numpy()
             for row, end, words in text_words(batch.column("text")):
-                gone = _covered(hits.windows(words, window, places[row:end], parts), window, len(words.hashes))
+                repeats = [hits.windows(words, window, places[row:end], parts), again.windows(words, window, places[row:end], parts, later=True)]
+                gone = _covered(np.concatenate(repeats), window, len(words.hashes))
                 removed = np.concatenate([[0], np.cumsum(gone)])[words.first]
                 kept = []
                 for a, b in zip(words.first[:-1], words.first[1:]):
@@ -198,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
 
     def with_hits(probes: DataFrame, blocks_only: bool, kind: type, use, schema: str) -> DataFrame:
         """Texts and hits meet by buckets of documents, a few megabytes of text at a time."""
-        hits = probes.groupBy("part").applyInArrow(_repeated(blocks_only, kind, parts), _HITS)
+        hits = probes.groupBy("part").applyInArrow(_repeated(blocks_only, kind, parts, keep_first and not blocks_only), _HITS)
         return texts.groupBy("bucket").cogroup(hits.groupBy("bucket")).applyInArrow(use, schema)
 
     anchored = with_hits(texts.select("place", "text").mapInArrow(probe, _PROBES), True, np.uint32, extend, _PROBES)
@@ -206,11 +219,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_column: str =
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated passages cut out of the text; texts without any stay as they are, and so do other columns.
+    """``docs`` with repeated passages cut out of the text, but for the first copy of each; all else stays as it is.
 
-    An id names one document: rows that repeat it are taken as copies.
+    The first copy is the one in the document with the least id. An id names one document: rows that repeat it are taken
+    as copies.
     """
-    changed = (remove_repeated_passages(docs, window, id_column, text_column).where("n_removed > 0").dropDuplicates(["doc_id"])
+    changed = (remove_repeated_passages(docs, window, id_column, text_column, keep_first=True).where("n_removed > 0").dropDuplicates(["doc_id"])
                .select(F.col("doc_id").alias("_id"), F.col("kept_text").alias("_kept")))
     return (docs.join(changed, F.col(id_column) == F.col("_id"), "left")
             .withColumn(text_column, F.coalesce("_kept", text_column)).select(docs.columns))

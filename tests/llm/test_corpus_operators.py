@@ -117,6 +117,14 @@ def test_repeated_passages_match_counts_of_all_windows(spark, texts):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == expected
 
 
+def test_the_first_copy_of_a_passage_stays(spark):
+    passage = [f"p{i}" for i in range(12)]
+    texts = [["a", *passage, "b"], ["c", *passage, "d", *passage[:9]], ["e"], ["f", *[f"q{i}" for i in range(8)], "g", *[f"q{i}" for i in range(8)]]]
+    docs = corpus(spark, [" ".join(t) for t in texts])
+    kept = {r.doc_id: r.text for r in substrings.without_repeated_passages(docs, window=6).collect()}
+    assert kept == {0: " ".join(texts[0]), 1: "c d", 2: "e", 3: " ".join(texts[3][:10])}
+
+
 def test_documents_without_an_id_hold_passages_too(spark):
     same, other = "a b c d e f g", "h i j k l m n"
     docs = spark.createDataFrame([(1, same), (None, same + " x"), (2, other), (None, None), (None, other), (-3, "y z")], "doc_id long, text string")
@@ -143,6 +151,21 @@ def test_quality_signals_match_plain_counts(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if r.kept}
 
 
+def test_cascade_keeps_what_all_rules_pass(spark, texts):
+    docs = corpus(spark, [*texts, "w " * 80, "\n".join(["the same line again"] * 30), " ".join(f"#{i} |" for i in range(70))])
+    judged = quality.judge(docs).collect()
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in judged if r.kept)
+    assert all(r.kept == (r.rejected_by is None) for r in judged)
+    assert {r.rejected_by for r in judged} >= {None, "too_few_words", "repeated_words", "many_symbols"}
+
+
+def test_a_cheap_strict_rule_comes_first(spark, texts):
+    rules = [quality.Rule("nothing", F.lit(False), ("n_repeat_words",)), quality.Rule("all", F.lit(True), ())]
+    assert [r.name for r in quality.order_rules(corpus(spark, texts), rules)] == ["all", "nothing"]
+
+
 def test_repeated_lines_count_by_their_share_of_the_text(spark):
     draw = random.Random(11)
     vocabulary = [f"w{i}" for i in range(5000)]
