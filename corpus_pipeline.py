@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept, and all but the last return the columns of ``documents``:
-quality rules drop poor documents, one of each group of near duplicates stays, passages of 50 words that occur elsewhere
-are cut out, secrets are replaced by a mark, and what is left is tokenized and packed.
+quality rules drop poor documents, one of each group of near duplicates stays, passages of 50 words are cut out wherever
+they occur again, secrets are replaced by a mark, and what is left is tokenized and packed.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages of 50 or more words that occur elsewhere."""
+    """Texts without passages of 50 or more words that an earlier document, or an earlier part of the same one, has."""
     return _measured(substrings.without_repeated_passages(docs, window=50)).select(docs.columns)
 
 
