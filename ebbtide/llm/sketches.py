@@ -142,6 +142,16 @@ def _folded(sketches: list[bytes], length: int) -> np.ndarray:
     return rows
 
 
+def _distances(bits: np.ndarray, a: np.ndarray, b: np.ndarray, words_at_once: int = 1 << 20) -> np.ndarray:
+    """Hamming distances between rows ``a`` and ``b`` of ``bits``, some megabytes at a time."""
+    step = max(1, words_at_once // bits.shape[1])
+    out = np.empty(len(a), np.int64)
+    for low in range(0, len(a), step):
+        own = slice(low, low + step)
+        out[own] = np.bitwise_count(bits[a[own]] ^ bits[b[own]]).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Components after pairs ``a``, ``b`` are joined; ``root`` names the least member of each."""
     while len(a):
@@ -154,7 +164,7 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _meeting_pairs(node: np.ndarray, starts: np.ndarray, at_once: int = 1 << 19):
+def _meeting_pairs(node: np.ndarray, starts: np.ndarray, at_once: int = 1 << 17):
     """All pairs of members within each meeting, some at a time; meetings of one size are taken together."""
     sizes = np.diff(starts, append=len(node))
     for size in np.unique(sizes[sizes > 1]):
@@ -190,7 +200,7 @@ def close_components(sizes: np.ndarray, sketches: list[bytes], node: np.ndarray,
         for length in np.unique(shorter):
             these = np.flatnonzero(shorter == length)
             place, bits = tables[length]
-            distance = np.bitwise_count(bits[place[a[these]]] ^ bits[place[b[these]]]).sum(axis=1, dtype=np.int64)
+            distance = _distances(bits, place[a[these]], place[b[these]])
             near = these[distance * (100 + percent) <= total[these] * (100 - percent)]
             root = _joined(root, a[near], b[near])
     return root
