@@ -16,24 +16,22 @@ _BLANK = r"[\x20\x09-\x0D]+"
 
 
 def _with_words(docs: DataFrame, text_column: str) -> DataFrame:
-    """Add the text and its words, which all signals are computed from, and the number of words."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
-    return (docs.withColumn("_text", text)
-            .withColumn("_words", F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, _BLANK)))
+    """Add the words of the text and their number."""
+    inner = F.btrim(F.coalesce(F.col(text_column), F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return (docs.withColumn("_words", F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, _BLANK)))
             .withColumn("n_words", F.size("_words").cast("long")))
 
 
-def _with_word_chars(docs: DataFrame) -> DataFrame:
+def _with_word_chars(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long"))
 
 
-def _with_symbols(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_symbols", F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long"))
+def _with_symbols(docs: DataFrame, text: Column) -> DataFrame:
+    return docs.withColumn("n_symbols", F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[#*$%&|<>]")).cast("long"))
 
 
-def _with_repeated_lines(docs: DataFrame) -> DataFrame:
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
+def _with_repeated_lines(docs: DataFrame, text: Column) -> DataFrame:
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
     return (docs.withColumn("_lines", lines)
             .withColumn("_distinct", F.array_distinct("_lines"))
             .withColumn("n_dup_lines", (F.size("_lines") - F.size("_distinct")).cast("long"))
@@ -42,7 +40,7 @@ def _with_repeated_lines(docs: DataFrame) -> DataFrame:
             .drop("_lines", "_distinct"))
 
 
-def _with_repeated_words(docs: DataFrame) -> DataFrame:
+def _with_repeated_words(docs: DataFrame, text: Column) -> DataFrame:
     # Windows that reach past the last word hash fewer words and are cut off.
     windows = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
     out = docs.withColumn("_windows", F.slice(windows, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))))
@@ -60,7 +58,7 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
             .drop("_windows", "_sorted", "_placed", "_repeated"))
 
 
-#: What computes each signal beside the number of words.
+#: What computes each signal beside the number of words, from ``_words`` or the text.
 _SIGNALS = {"word_chars": _with_word_chars, "n_symbols": _with_symbols, "repeated_lines": _with_repeated_lines, "n_repeat_words": _with_repeated_words}
 
 
@@ -74,8 +72,8 @@ def quality_signals(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     out = _with_words(docs, text_column)
     for add in _SIGNALS.values():
-        out = add(out)
-    return out.drop("_text", "_words")
+        out = add(out, F.col(text_column))
+    return out.drop("_words")
 
 
 @dataclass(frozen=True)
@@ -111,7 +109,7 @@ def order_rules(sample: DataFrame, rules: list[Rule], text_column: str = "text")
     for rule in rules:
         signals = worded
         for name in rule.needs:
-            signals = _SIGNALS[name](signals)
+            signals = _SIGNALS[name](signals, F.col(text_column))
         began = time.perf_counter()
         rejected = signals.agg(F.count_if(rule.fails)).first()[0]
         value[rule.name] = rejected / total / max(time.perf_counter() - began, 1e-6)
@@ -120,13 +118,15 @@ def order_rules(sample: DataFrame, rules: list[Rule], text_column: str = "text")
 
 
 def _sampled_order(docs: DataFrame, rules: list[Rule], text_column: str, sample_documents: int) -> list[Rule]:
-    return order_rules(stored(docs.select(text_column).limit(sample_documents)), rules, text_column)
+    """The order that about ``sample_documents`` documents from all over the table suggest."""
+    share = min(1.0, sample_documents / max(1, docs.count()))
+    return order_rules(stored(docs.select(text_column).sample(share, seed=7).repartition(1)), rules, text_column)
 
 
 def judge(docs: DataFrame, rules: list[Rule] | None = None, text_column: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Add all signals, ``rejected_by`` (the first failed rule as listed, null if none) and ``kept``.
 
-    ``kept`` asks the rules in the order that a sample of at most ``sample_documents`` documents suggests, and stops at
+    ``kept`` asks the rules in the order that a sample of about ``sample_documents`` documents suggests, and stops at
     the first failed one.
     """
     rules = default_rules() if rules is None else rules
@@ -145,14 +145,15 @@ def keep_good(docs: DataFrame, rules: list[Rule] | None = None, text_column: str
     signals of later rules have nothing to compute for it.
     """
     rules = default_rules() if rules is None else rules
-    out = _with_words(docs.select(F.struct("*").alias("_row"), F.col(text_column).alias("text")), "text").withColumn("kept", F.lit(True)).drop("text")
+    text = F.when(F.col("kept"), F.col("_row")[text_column])
+    out = _with_words(docs.select(F.struct("*").alias("_row"), F.lit(True).alias("kept")), f"_row.`{text_column}`")
     known = set()
     for rule in _sampled_order(docs, rules, text_column, sample_documents):
         for name in rule.needs:
             if name not in known:
-                out = _SIGNALS[name](out)
+                out = _SIGNALS[name](out, text)
                 known.add(name)
         out = (out.withColumn("kept", F.col("kept") & ~F.coalesce(rule.fails, F.lit(False)))
-               .withColumns({name: F.when(F.col("kept"), F.col(name)) for name in ("_text", "_words")}))
+               .withColumn("_words", F.when(F.col("kept"), F.col("_words"))))
     # A filter moves below the columns it reads and computes them again for each rule, but not past a row number.
     return out.select("_row", "kept", F.monotonically_increasing_id().alias("_at")).where("kept and _at >= 0").select("_row.*")
