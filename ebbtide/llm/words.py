@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Values that are hashed at once; they fit into the processor's cache.
+_BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
@@ -35,22 +37,45 @@ _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, for positions 0 to n."""
-    if len(_powers[0]) <= n:
-        size = max(n + 1, CHUNK_BYTES + CHUNK_BYTES // 4)
-        for k, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
-
-
-def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of codes[start:end] for each range, independent of where the range lies."""
-    up, down = _power_tables(len(codes))
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * up[:len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """Powers of the hash base and of its inverse, for positions 0 to n; only those of usual blocks are kept."""
+    if len(_powers[0]) > n:
+        return _powers[0], _powers[1]
+    size = max(n + 1, 2 * _BLOCK)
+    tables = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full(size, base, np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps))
+    if size == 2 * _BLOCK:
+        _powers[:] = tables
+    return tables[0], tables[1]
+
+
+def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+    """Hash of values[start:end] for each range, independent of where the range lies; ``codes`` stand for small values.
+
+    Ranges are taken in blocks by their start, so the memory needed beside the result depends on the longest range, not on
+    the number of values.
+    """
+    if len(starts) and (starts[1:] < starts[:-1]).any():
+        order = np.argsort(starts, kind="stable")
+        out = np.empty(len(starts), np.uint64)
+        out[order] = _range_hashes(values, starts[order], ends[order], codes)
+        return out
+    out = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        low = starts[a]
+        b = int(np.searchsorted(starts, low + _BLOCK))
+        part = values[low:ends[a:b].max()]
+        part = part if codes is None else codes[part]
+        up, down = _power_tables(len(part))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * up[:len(part)], out=sums[1:])
+        first = starts[a:b] - low
+        out[a:b] = mix((sums[ends[a:b] - low] - sums[first]) * down[first])
+        a = b
+    return out
 
 
 class Words:
@@ -67,8 +92,7 @@ class Words:
         after[:-1] = inside
         self.starts = np.flatnonzero(after & (~before | edge))
         self.ends = np.flatnonzero(before & (~after | edge))
-        codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-        self.hashes = _range_hashes(codes, self.starts, self.ends)
+        self.hashes = _range_hashes(data, self.starts, self.ends, _LOWER_CODES if lower else _BYTE_CODES)
         self.first = np.searchsorted(self.starts, bounds)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +140,9 @@ def text_words(texts: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BY
 def gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes from each position on, as far as they reach."""
     starts = np.arange(max(len(data) - length + 1, 0))
-    return _range_hashes(_BYTE_CODES[data], starts, starts + length)
+    return _range_hashes(data, starts, starts + length, _BYTE_CODES)
 
 
 def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of data[start:end] for each stretch of bytes."""
-    return _range_hashes(_BYTE_CODES[data], starts, ends)
+    return _range_hashes(data, starts, ends, _BYTE_CODES)
