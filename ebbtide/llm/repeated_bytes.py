@@ -257,9 +257,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
     prepare_workers(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     own_id = F.col(id_column).cast("long")
-    rows = docs.select(F.coalesce(own_id, F.lit(int(_NO_ID))).alias("id"), F.xxhash64(own_id, text_column).alias("mark"),
-                       F.col(text_column).alias("text"), own_id.alias("doc_id"))
-    texts = rows.drop("doc_id")
+    # The last bit of the mark tells a null id. So both joins read the same columns, and the texts are shuffled once for both.
+    mark = F.xxhash64(own_id, text_column).bitwiseAND(F.lit(-2)).bitwiseOR(own_id.isNull().cast("long"))
+    texts = docs.select(F.coalesce(own_id, F.lit(int(_NO_ID))).alias("id"), mark.alias("mark"), F.col(text_column).alias("text"))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,11 +283,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column(4).to_pylist()
+            ids, nameless = batch.column(0).to_numpy(), batch.column(1).to_numpy() & 1 > 0
+            spans = batch.column(3).to_pylist()
             for row, end, data, bounds in text_chunks(batch.column(2), _CHUNK):
                 removed, runs, kept = zip(*_without(data, bounds, spans[row:end]))
                 yield pa.record_batch({
-                    "doc_id": batch.column(3).slice(row, end - row), "n_bytes": pa.array(np.diff(bounds), pa.int64()),
+                    "doc_id": pa.array(ids[row:end], pa.int64(), mask=nameless[row:end]), "n_bytes": pa.array(np.diff(bounds), pa.int64()),
                     "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     shared = (texts.mapInArrow(anchors, _ANCHORS).groupBy("part").applyInArrow(_shared_anchors(_FREQUENT), "id long, mark long, anchor long")
@@ -295,4 +296,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
     spans = (texts.join(shared, ["id", "mark"]).mapInArrow(strings, _STRINGS)
              .groupBy("part").applyInArrow(_later_windows(length), _SPANS)
              .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
-    return rows.join(spans, ["id", "mark"], "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(spans, ["id", "mark"], "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

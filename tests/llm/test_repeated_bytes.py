@@ -80,3 +80,15 @@ def test_rows_that_repeat_are_one_document(spark):
 
 def test_no_rows(spark):
     assert repeated_bytes.remove_repeated_bytes(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_are_shuffled_once_for_both_joins(spark, capsys):
+    docs = spark.createDataFrame([(i, f"{i} " + "made-up words " * 20, None, None) for i in range(20)], SCHEMA)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_bytes.remove_repeated_bytes(docs)
+        found.collect()
+        found.explain()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "ReusedExchange" in capsys.readouterr().out.split("Initial Plan")[0]
