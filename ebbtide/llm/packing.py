@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,10 @@ SMALL_SHARE = 1 / 8
 _TEXTS_AT_ONCE = 256
 #: A control character that is a token of its own; words that hold it are encoded alone.
 _MARK = "\x01"
+#: Tokenizers with this pattern encode runs of letters, digits and runs of other characters independently of each other.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: The same for words of lower-case ASCII without apostrophes.
+_PIECES = re.compile(r"[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII).findall
 
 
 class WordTokens:
@@ -33,11 +39,28 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_file(path)
         self.kept = kept
         self.table: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         (self.mark_id,) = self._ids(_MARK)
+        stages = json.loads(self.tokenizer.to_str())
+        steps = lambda name, inner: (stages[name] or {}).get(inner, [])
+        self.splits = (any(s.get("pattern") == {"Regex": _SPLIT} for s in steps("pre_tokenizer", "pretokenizers"))
+                       and any(s["type"] == "Lowercase" for s in steps("normalizer", "normalizers")))
+        self.added = [token["content"] for token in stages["added_tokens"]]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _learn(self, table: dict[str, bytes], words: list[str]) -> None:
+        """Encode words without marks; one text with a mark between the words costs far less than a call for each."""
+        if not words:
+            return
+        ids = np.array(self._ids(f" {_MARK} ".join(words)), "<u4")
+        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+        packed, at = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            table[word] = packed[at:end]
+            at = end + 4
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         words = [text.replace("\n", " ").split(" ") for text in texts]
@@ -45,17 +68,19 @@ class WordTokens:
         new = wanted.difference(self.table)
         if len(self.table) + len(new) > self.kept:
             self.table.clear()
+            self.pieces.clear()
             new = wanted
-        # One text with a mark between the words costs far less than a call for each word.
         marked = [word for word in new if _MARK in word]
-        plain = list(new.difference(marked))
-        if plain:
-            ids = np.array(self._ids(f" {_MARK} ".join(plain)), "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-            packed, at = ids.tobytes(), 0
-            for word, end in zip(plain, ends.tolist()):
-                self.table[word] = packed[at:end]
-                at = end + 4
+        plain = new.difference(marked)
+        if self.splits:
+            # Many rare words differ in case and punctuation alone, so their parts are encoded once.
+            parted = {word: _PIECES(word.lower()) for word in plain
+                      if word.isascii() and "'" not in word and not any(token in word for token in self.added)}
+            self._learn(self.pieces, list(set().union(*parted.values()).difference(self.pieces)))
+            piece = self.pieces.__getitem__
+            self.table.update((word, b"".join(map(piece, own))) for word, own in parted.items())
+            plain = plain.difference(parted)
+        self._learn(self.table, list(plain))
         for word in marked:
             self.table[word] = np.array(self._ids(word), "<u4").tobytes()
         find = self.table.__getitem__
