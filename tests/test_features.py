@@ -162,3 +162,19 @@ def test_latest_data_day(spark):
                               "event_type string, channel string")
     s = tickets(spark)
     assert latest_data_day(o, i, s).first()["as_of"] == dt.datetime(2026, 3, 6)
+
+
+def test_orders_are_shuffled_once_whatever_the_number_of_cutoffs(spark):
+    # Made-up orders of one baker on every day of a year; a limit of some window lies between any two bands.
+    days = [dt.datetime(2025, 1, 1, 12) + dt.timedelta(days=d) for d in range(365)]
+    orders = spark.createDataFrame([(i, "baker", d, 1, 1, 2.5, 0.0, "completed") for i, d in enumerate(days)],
+                                   "order_id long, customer_id string, order_date timestamp_ntz, product_id long, quantity long, "
+                                   "amount double, discount double, status string")
+    cutoffs = ["2025-06-30", "2025-09-30", "2025-12-31"]
+    bands = orders.groupBy(feat.band("order_date", cutoffs, [0, -30, -180])).count()
+    assert bands.count() <= 10
+    found = {str(r.snapshot_cutoff.date()): r for r in feat.order_aggregates(orders, cutoffs).collect()}
+    for cutoff, r in found.items():
+        end = dt.datetime.fromisoformat(cutoff)
+        inside = lambda n: sum(end - dt.timedelta(days=n) < d <= end for d in days)
+        assert (r.frequency, r.order_count_30d, r.order_count_180d, r.revenue_60d) == (inside(999), inside(30), inside(180), 2.5 * inside(60))
