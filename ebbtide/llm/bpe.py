@@ -30,7 +30,7 @@ _RUNS = re.compile(f" ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 _BLANK_PAIR = re.compile(f" [{_BLANKS[0]}{_BLANKS[2:5]}{_BLANKS[6:]}]")
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -48,7 +48,7 @@ class TrieEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         vocabulary = settings["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         size = 1 + max([*vocabulary.values(), *self.special.values()])

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbtide.llm.bpe import KEPT_WORDS, ship_file
+from ebbtide.llm.bpe import byte_symbols, ship_file
 from ebbtide.llm.numbering import numbered
 from ebbtide.llm.storage import prepare_workers, stored
 
@@ -21,70 +22,98 @@ from ebbtide.llm.storage import prepare_workers, stored
 GROUPS = 256
 #: Lengths below this share of a sequence are small: they fill the gaps.
 SMALL_SHARE = 1 / 8
-_TEXTS_AT_ONCE = 256
+#: Encoded words that a Python worker keeps; beyond it the table is started anew.
+KEPT_WORDS = 200_000
+_TEXTS_AT_ONCE = 512
 #: A control character that is a token of its own; words that hold it are encoded alone.
 _MARK = "\x01"
-#: Tokenizers with this pattern encode runs of letters, digits and runs of other characters independently of each other.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: The same for words of lower-case ASCII without apostrophes.
-_PIECES = re.compile(r"[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII).findall
+#: Tokenizers with these steps encode runs of letters, digits and runs of other characters independently of each other.
+_STEPS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
+#: Of the Latin-1 characters: white space other than the line feed and the space, lower-case letters and digits.
+_BLANKS, _LETTERS, _DIGITS = r"\t\x0b\x0c\r\x{85}\x{a0}", r"a-z\x{aa}\x{b5}\x{ba}\x{df}-\x{f6}\x{f8}-\x{ff}", r"0-9\x{b2}\x{b3}\x{b9}\x{bc}-\x{be}"
+
+
+def _joined(parts: pa.Array, lengths: pa.Array) -> pa.Array:
+    """Binary values joined in stretches of the given lengths; their bytes lie in this order already, so none is moved."""
+    ends = np.frombuffer(parts.buffers()[1], np.int64)[np.append(0, np.cumsum(lengths.to_numpy()))]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends.tobytes()), parts.buffers()[2]])
 
 
 class WordTokens:
-    """Token ids of whole texts from a table of encoded words, for tokenizers that drop white space."""
+    """Token ids of whole texts from tables of encoded words and parts of words, for tokenizers that drop white space."""
 
     def __init__(self, path: str, kept: int = KEPT_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kept = kept
-        self.table: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         (self.mark_id,) = self._ids(_MARK)
         stages = json.loads(self.tokenizer.to_str())
-        steps = lambda name, inner: (stages[name] or {}).get(inner, [])
-        self.splits = (any(s.get("pattern") == {"Regex": _SPLIT} for s in steps("pre_tokenizer", "pretokenizers"))
-                       and any(s["type"] == "Lowercase" for s in steps("normalizer", "normalizers")))
+        self.splits = all(stages[name] == steps for name, steps in _STEPS.items())
         self.added = [token["content"] for token in stages["added_tokens"]]
+        shown = {byte: symbol for symbol, byte in byte_symbols().items()}
+        self.symbols = {i: "".join(shown[b] for b in chr(i).encode()) for i in range(256)}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, table: dict[str, bytes], words: list[str]) -> None:
-        """Encode words without marks; one text with a mark between the words costs far less than a call for each."""
-        if not words:
-            return
-        ids = np.array(self._ids(f" {_MARK} ".join(words)), "<u4")
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-        packed, at = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            table[word] = packed[at:end]
-            at = end + 4
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Encode parts of words, which need no further steps than the tokenizer's last one."""
+        tokenize = self.tokenizer.model.tokenize
+        for piece in pieces:
+            ids = [token.id for token in tokenize(piece.translate(self.symbols))]
+            self.pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words; one text with a mark between the words costs far less than a call for each."""
+        plain = [word for word in words if _MARK not in word]
+        if plain:
+            ids = np.array(self._ids(f" {_MARK} ".join(plain)), "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+            packed, at = ids.tobytes(), 0
+            for word, end in zip(plain, ends.tolist()):
+                self.words[word] = packed[at:end]
+                at = end + 4
+        for word in set(words).difference(plain):
+            self.words[word] = np.array(self._ids(word), "<u4").tobytes()
+
+    def _known(self, words: pa.Array, table: dict[str, bytes], learn: Callable[[list[str]], None]) -> pa.Array:
+        """Ids of distinct words from a table, to which new words are added."""
+        own = words.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in own if word not in table]
+        if len(table) + len(new) > self.kept:
+            table.clear()
+            new = own
+        learn(new)
+        return pa.array([table[word] for word in own], pa.large_binary())
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words. Many rare ones differ in case and punctuation alone, so their parts are encoded once."""
+        if not self.splits:
+            return self._known(words, self.words, self._learn_words)
+        whole = pc.match_substring_regex(words, r"['\x{100}-\x{10ffff}]")
+        for token in self.added:
+            whole = pc.or_(whole, pc.match_substring(words, token))
+        lower = pc.replace_substring_regex(pc.utf8_lower(words.filter(pc.invert(whole))), f"[{_BLANKS}]", " ")
+        parts = pc.split_pattern(pc.replace_substring_regex(lower, f"([{_DIGITS}]|[^ {_LETTERS}{_DIGITS}]+)", r" \1 "), " ")
+        pieces = parts.flatten().dictionary_encode()
+        ids = self._known(pieces.dictionary, self.pieces, self._learn_pieces).take(pieces.indices)
+        both = pa.concat_arrays([_joined(ids, pc.list_value_length(parts)), self._known(words.filter(whole), self.words, self._learn_words)])
+        # A stable order by ``whole`` is the one in which the two kinds were put together.
+        return both.take(pa.array(np.argsort(np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable"))))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text as little-endian 32-bit numbers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        wanted: set[str] = set().union(*words)
-        new = wanted.difference(self.table)
-        if len(self.table) + len(new) > self.kept:
-            self.table.clear()
-            self.pieces.clear()
-            new = wanted
-        marked = [word for word in new if _MARK in word]
-        plain = new.difference(marked)
-        if self.splits:
-            # Many rare words differ in case and punctuation alone, so their parts are encoded once.
-            parted = {word: _PIECES(word.lower()) for word in plain
-                      if word.isascii() and "'" not in word and not any(token in word for token in self.added)}
-            self._learn(self.pieces, list(set().union(*parted.values()).difference(self.pieces)))
-            piece = self.pieces.__getitem__
-            self.table.update((word, b"".join(map(piece, own))) for word, own in parted.items())
-            plain = plain.difference(parted)
-        self._learn(self.table, list(plain))
-        for word in marked:
-            self.table[word] = np.array(self._ids(word), "<u4").tobytes()
-        find = self.table.__getitem__
-        return [b"".join(map(find, own)) for own in words]
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        return _joined(self._word_ids(words.dictionary).take(words.indices), pc.list_value_length(split))
 
 
 _tokenizers: dict[str, WordTokens] = {}
@@ -108,7 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
             for row in range(0, len(batch), _TEXTS_AT_ONCE):
                 part = batch.slice(row, _TEXTS_AT_ONCE)
                 out = []
-                for i, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
+                for i, ids in enumerate(encoder.encode(part.column(1)).to_pylist()):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[at:at + 4 * capacity]
